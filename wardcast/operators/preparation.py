@@ -1,0 +1,59 @@
+"""Everything that is learned from data on the way to model features, as one reusable object."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardcast.operators.encoding import CategoryEncoder
+from wardcast.operators.scaling import Scaler
+from wardcast.sources.versions import Version
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """Modes, codes, means and scales. Applying them learns nothing, and works on streams too."""
+
+    encoder: CategoryEncoder
+    scaler: Scaler
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        categorical: Sequence[str],
+        vocabulary_rows: DataFrame | None = None,
+    ) -> Preparation:
+        """Learn from ``rows``; modes and codes come from ``vocabulary_rows`` if those are given."""
+        coded_from = rows if vocabulary_rows is None else vocabulary_rows
+        encoder = CategoryEncoder.fit(coded_from, categorical)
+        return cls(encoder, Scaler.fit(encoder.transform(rows), features))
+
+    @classmethod
+    def load(cls, version: Version) -> Preparation:
+        """The preparation whose ``tables`` were written to an output."""
+        scaler = Scaler.from_statistics(version.read("scaling").drop("is_categorical"))
+        flagged = version.read("scaling").where("is_categorical").select("feature").collect()
+        categorical = [name for name in scaler.learned if (name,) in flagged]
+        return cls(CategoryEncoder.from_vocabulary(version.read("vocabulary"), categorical), scaler)
+
+    @property
+    def features(self) -> list[str]:
+        """The feature names, in order."""
+        return list(self.scaler.learned)
+
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The learned state as the tables to write for ``load``."""
+        is_categorical = F.col("feature").isin(*self.encoder.sizes)
+        return {
+            "vocabulary": self.encoder.vocabulary(spark),
+            "scaling": self.scaler.statistics(spark).withColumn("is_categorical", is_categorical),
+        }
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Code the categorical features, and add ``n_unseen`` and every feature's ``z_`` column."""
+        return self.scaler.transform(self.encoder.transform(df))

@@ -1,0 +1,52 @@
+"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardcast.errors import SetupError
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as its path object."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder on shared storage, which MLlib also uses to cut lineage.
+
+    Only a local session, whose executors all see one disk, may do without the setting.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(_CHECKPOINT_SETTING, None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise SetupError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardcast-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location on shared storage, for jobs that were given no output location."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a table, for steps that make several passes.
+
+    Unlike a cache, the table survives the loss of executors, and each pass reads only the
+    columns it needs. It is removed when the application ends.
+    """
+    spark = df.sparkSession
+    location = new_folder(spark, "scratch")
+    df.write.parquet(location)
+    storage, path = file_system(spark, location)
+    storage.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
