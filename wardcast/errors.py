@@ -18,4 +18,4 @@ class TrainingDataError(WardcastError):
 
 
 class SetupError(WardcastError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting or option that the job needs is missing or does not apply."""

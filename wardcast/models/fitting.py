@@ -29,11 +29,8 @@ log = logging.getLogger(__name__)
 _VECTOR = "_features"
 _PROBABILITIES = "_probabilities"
 
-# Starting a task costs about as much as training on this many rows.
-_TASK_COST_IN_ROWS = 5_000
-
-# Keeps a cached training partition, with a forest's bootstrap counts, below about 500 MB.
-_MAX_ROWS_PER_TASK = 500_000
+# Keeps a cached training partition, with what a forest notes per row and tree, near 500 MB.
+_MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +104,7 @@ def fit(
     counts = _checked_counts(rows, inputs)
     checkpoint_folder(rows.sparkSession)
     narrow = rows.select(key, "label", *map(by_name, inputs))
-    examples = learner.arrange(narrow, key, _training_partitions(counts.total)).select(
+    examples = learner.arrange(narrow, key, _training_partitions(learner, counts.total)).select(
         "label",
         learner.weights(counts, training_set or counts).alias("weight"),
         array_to_vector(assemble_features(inputs)).alias(_VECTOR),
@@ -146,11 +143,11 @@ def _checked_counts(rows: DataFrame, inputs: Sequence[str]) -> ClassCounts:
     return ClassCounts(n_negative, n_positive)
 
 
-def _training_partitions(n_rows: int) -> int:
+def _training_partitions(learner: Learner, n_rows: int) -> int:
     """How many partitions to train on.
 
     A fit is up to thousands of short jobs, so the cost of starting tasks is balanced against the
     work in each. Only the row count decides, so that every cluster draws the same samples.
     """
-    balanced = round(math.sqrt(n_rows / _TASK_COST_IN_ROWS))
-    return max(balanced, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    balanced = math.sqrt(max(n_rows / learner.task_cost_in_rows, 1))
+    return max(2 ** round(math.log2(balanced)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))

@@ -33,6 +33,9 @@ class Learner(ABC):
     name: ClassVar[str]
     model_type: ClassVar[type]
 
+    # Starting a task and merging its result costs about as much as training on this many rows.
+    task_cost_in_rows: ClassVar[int] = 3_000
+
     @abstractmethod
     def estimator(self, counts: ClassCounts, n_features: int) -> ProbabilisticClassifier:
         """The MLlib estimator for fitting rows with these class counts."""
@@ -65,6 +68,7 @@ class Logistic(Learner):
 
     name = "logistic"
     model_type = LogisticRegressionModel
+    task_cost_in_rows = 10_000
 
     max_iterations: int = 1000
     penalty: float = 1.0
@@ -93,6 +97,7 @@ class Forest(Learner):
 
     name = "forest"
     model_type = RandomForestClassificationModel
+    task_cost_in_rows = 1_000
 
     trees: int = 200
     max_depth: int = 10
@@ -101,12 +106,14 @@ class Forest(Learner):
 
     def estimator(self, counts: ClassCounts, n_features: int) -> RandomForestClassifier:
         # The square root of the feature count is rounded down; MLlib's 'sqrt' would round it up.
+        # Caching each row's nodes saves sending the growing forest to every task.
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_rows_per_leaf,
             featureSubsetStrategy=str(math.isqrt(n_features)),
             maxBins=_MAX_BINS,
+            cacheNodeIds=True,
             seed=self.seed,
         )
 

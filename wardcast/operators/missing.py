@@ -11,27 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from wardcast.functions.text import null_if_in
 from wardcast.operators.columns import by_name
 
 
-def text_columns(df: DataFrame) -> list[str]:
-    """The names of the table's text columns."""
-    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-
-
 def sentinels_to_null(
     df: DataFrame, tokens: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Null the cells that are exactly one of the tokens, by default in every text column."""
-    names = text_columns(df) if columns is None else columns
-    return df.withColumns({name: null_if_in(by_name(name), tokens) for name in names})
+    return df.replace(list(tokens), None, subset=None if columns is None else list(columns))
 
 
 def nans_to_null(df: DataFrame) -> DataFrame:
     """Null every NaN. Spark treats NaN as a very large value rather than a missing one."""
     names = [field.name for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    return df.withColumns({name: F.when(~F.isnan(by_name(name)), by_name(name)) for name in names})
+    numbers = {name: F.when(~F.isnan(by_name(name)), by_name(name)) for name in names}
+    return df.withColumns(numbers) if numbers else df
 
 
 def is_complete(columns: Sequence[str]) -> Column:
@@ -57,7 +51,7 @@ def missing_value_counts(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """
     alternatives = "|".join(map(re.escape, tokens))
     near_miss = rf"(?i)\A\p{{IsWhite_Space}}*+(?:{alternatives})?\p{{IsWhite_Space}}*+\z"
-    texts = text_columns(df)
+    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
     zero = F.lit(0).cast("long")
 
     def tally(name: str) -> Column:

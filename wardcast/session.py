@@ -13,6 +13,8 @@ Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
 _DEFAULT_SETTINGS = {
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
