@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, LongType, StringType
@@ -21,6 +19,7 @@ INFERRED_TYPES = ("empty", "long", "double", "string")
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _LOWER_BOUND = r"\A\+?[0-9]{1,9}\z"
+_DECADES = [f"[{start}-{start + 10})" for start in range(0, 100, 10)]
 
 
 def strip_white_space(text: Column) -> Column:
@@ -28,14 +27,12 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
-    """Null where the whole cell equals one of the tokens, with case and white space."""
-    return F.when(~text.isin(*tokens), text)
-
-
 def binary_label(outcome: Column, positive: str) -> Column:
     """1 where the stripped outcome is ``positive``; 0 for anything else, null included."""
-    return strip_white_space(outcome.cast("string")).eqNullSafe(positive).cast("int")
+    text = outcome.cast("string")
+    # Two cheap tests settle nearly every cell, so that only padded ones are stripped.
+    matches = (text == positive) | (text.contains(positive) & (strip_white_space(text) == positive))
+    return F.when(matches, 1).otherwise(0)
 
 
 def range_midpoint(band: Column, offset: int = 5) -> Column:
@@ -45,7 +42,10 @@ def range_midpoint(band: Column, offset: int = 5) -> Column:
     """
     unbracketed = F.translate(F.btrim(band, F.lit("[]()")), ")]", "")
     lower_bound = strip_white_space(F.substring_index(unbracketed, "-", 1))
-    return F.regexp_substr(lower_bound, F.lit(_LOWER_BOUND)).cast("int") + offset
+    parsed = F.regexp_substr(lower_bound, F.lit(_LOWER_BOUND)).cast("int")
+    # Nearly every cell is a regular band, and looking those up is far cheaper than parsing them.
+    decade = F.array_position(F.lit(_DECADES), band).cast("int") - 1
+    return F.when(decade >= 0, 10 * decade).otherwise(parsed) + offset
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:

@@ -101,9 +101,9 @@ def running_totals(
     ``by`` belong to no group and are left out.
     """
     direction = F.desc if descending else F.asc
-    inside = Window.partitionBy(*by, RANGE).orderBy(direction(column))
+    inside = Window.partitionBy(RANGE, *by).orderBy(direction(column))
     across = Window.partitionBy(*by).orderBy(direction(RANGE))
-    per_range = ranged.groupBy(*by, RANGE).agg(*(F.sum(name).alias(name) for name in measures))
+    per_range = ranged.groupBy(RANGE, *by).agg(*(F.sum(name).alias(name) for name in measures))
     carried = per_range.select(
         *by,
         RANGE,
@@ -115,7 +115,7 @@ def running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.col(f"_before_{name}") for name in measures
     }
     return (
-        local.join(carried, [*by, RANGE])
+        local.join(carried, [RANGE, *by])
         .withColumns(completed)
         .drop(RANGE, *(f"_before_{name}" for name in measures))
     )

@@ -46,13 +46,13 @@ def evaluate(
     those inside a score range, then those between ranges.
     """
     neg, pos, flagged = F.col("neg"), F.col("pos"), predict_class(F.col("score"))
-    inside = Window.partitionBy(*by, RANGE).orderBy("score")
+    inside = Window.partitionBy(RANGE, *by).orderBy("score")
     across = Window.partitionBy(*by).orderBy(RANGE)
     # Pair counts are doubles: they outgrow 64-bit integers at a few billion rows.
     per_range = (
         score_counts(scored, by, edges)
         .withColumn("wins", pos * (sum_before(neg, inside) + neg / 2))
-        .groupBy(*by, RANGE)
+        .groupBy(RANGE, *by)
         .agg(
             *(F.sum(name).alias(name) for name in ("neg", "pos", "wins")),
             F.sum(neg * flagged).alias("fp"),
@@ -102,7 +102,7 @@ def roc_curve(
     Every distinct score is a point. One that the curve enters and leaves by equal steps adds
     nothing and is dropped; the first and last always stay. Null groups are left out.
     """
-    inside = Window.partitionBy(*by, RANGE).orderBy(F.desc("score"))
+    inside = Window.partitionBy(RANGE, *by).orderBy(F.desc("score"))
     step = F.struct("neg", "pos")
     # is_corner is null for the last point of a range, whose next step lies in another range.
     points = score_counts(scored, by, edges).withColumns(
@@ -114,7 +114,7 @@ def roc_curve(
     )
     placed = (
         points.withColumn("corners_before", sum_before(F.col("is_corner").cast("int"), inside))
-        .join(_carried_across_ranges(points, by), [*by, RANGE])
+        .join(_carried_across_ranges(points, by), [RANGE, *by])
         .withColumns({"fp": F.col("fp") + F.col("fp_before"), "tp": F.col("tp") + F.col("tp_before")})
     )
 
@@ -151,7 +151,7 @@ def area_under(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _carried_across_ranges(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and range, with what its points need to know of the other ranges."""
     across = Window.partitionBy(*by).orderBy(F.desc(RANGE))
-    ranges = points.groupBy(*by, RANGE).agg(
+    ranges = points.groupBy(RANGE, *by).agg(
         F.sum("neg").alias("neg"),
         F.sum("pos").alias("pos"),
         F.count_if("is_corner").alias("inner_corners"),
