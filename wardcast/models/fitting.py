@@ -21,7 +21,6 @@ from wardcast.operators.columns import by_name
 from wardcast.operators.missing import is_complete
 from wardcast.operators.preparation import Preparation
 from wardcast.operators.scaling import assemble_features
-from wardcast.sources.scratch import checkpoint_folder
 from wardcast.sources.versions import Version
 
 log = logging.getLogger(__name__)
@@ -102,16 +101,16 @@ def fit(
     """
     inputs = learner.inputs(features)
     counts = _checked_counts(rows, inputs)
-    checkpoint_folder(rows.sparkSession)
-    narrow = rows.select(key, "label", *map(by_name, inputs))
-    examples = learner.arrange(narrow, key, _training_partitions(learner, counts.total)).select(
+    examples = rows.select(
+        key,
         "label",
         learner.weights(counts, training_set or counts).alias("weight"),
         array_to_vector(assemble_features(inputs)).alias(_VECTOR),
     )
     log.info("Fitting %s to %s", learner, counts)
     estimator = learner.estimator(counts, len(inputs))
-    fitted = estimator.setParams(featuresCol=_VECTOR, weightCol="weight").fit(examples)
+    estimator.setParams(featuresCol=_VECTOR, weightCol="weight")
+    fitted = estimator.fit(learner.arrange(examples, key, _training_partitions(learner, counts.total)))
     fitted.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES)
     return RiskModel(fitted, inputs)
 

@@ -22,10 +22,14 @@ from pyspark.sql import Column, DataFrame
 from wardcast.operators.balance import ClassCounts, balanced_class_weights, positive_class_weights
 from wardcast.operators.sampling import SEED
 from wardcast.operators.scaling import scaled_names
+from wardcast.sources.scratch import checkpoint
 
 # Enough split candidates for every distinct value of a clinical count; MLlib's default is 32.
 _MAX_BINS = 256
 
+# Every boosting task carries the trees since the last checkpoint, so they are kept few.
+_TREES_PER_CHECKPOINT = 5
+
 
 class Learner(ABC):
     """How to fit one kind of model. Subclass it to use any other MLlib classifier."""
@@ -34,7 +38,7 @@ class Learner(ABC):
     model_type: ClassVar[type]
 
     # Starting a task and merging its result costs about as much as training on this many rows.
-    task_cost_in_rows: ClassVar[int] = 3_000
+    task_cost_in_rows: ClassVar[int] = 6_000
 
     @abstractmethod
     def estimator(self, counts: ClassCounts, n_features: int) -> ProbabilisticClassifier:
@@ -52,10 +56,10 @@ class Learner(ABC):
         """The rows as the fit should see them.
 
         MLlib samples rows, and pairs them with their running predictions, by their position in a
-        partition. A fixed order makes fits repeatable, and keeps them right when a partition has
-        to be rebuilt after an executor is lost.
+        partition. A fixed order makes fits repeatable. The checkpoint lets a lost partition be
+        read back in that order, and keeps the query plan out of the fit's thousands of tasks.
         """
-        return rows.repartition(partitions, key).sortWithinPartitions(key)
+        return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
 @dataclass(frozen=True)
@@ -140,6 +144,7 @@ class Boosted(Learner):
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=_MAX_BINS,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 

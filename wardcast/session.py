@@ -13,6 +13,7 @@ Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
 _DEFAULT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -38,6 +38,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Store the rows on shared storage in exactly their present partitions and order."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table, for steps that make several passes.
 
