@@ -16,8 +16,9 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 TEXTS = [
-    *(None, "?", "None", "none", " ?", "", " ", f"{WIDE_SPACE}NONE\n", "\N{FULLWIDTH QUESTION MARK}"),
-    *("No", "No", "Up", "Up ", "10", "9", "a", "C", "it's", "é", "\N{GRINNING FACE}", "back\\slash"),
+    *(None, "?", "None", "none", " ?", "", " ", f"{WIDE_SPACE}NONE\n"),
+    *("\N{FULLWIDTH QUESTION MARK}", "No", "No", "Up", "Up ", "10", "9", "a", "C"),
+    *("it's", "é", "\N{GRINNING FACE}", "back\\slash"),
 ]
 AGES = [
     *(f"[{decade}-{decade + 10})" for decade in range(0, 100, 10) for _ in range(4)),
@@ -30,7 +31,8 @@ TIMES = [None, datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetim
 
 HEADERS = {
     1: "encounter_id,patient_nbr,age,A1Cresult,time_in_hospital,remarks,readmitted",
-    2: f'"Encounter Id", Patient NBR ,{WIDE_SPACE}AGE,HbA1c Result,"a ""b"",  c",Insulin,READMITTED',
+    2: f'"Encounter Id", Patient NBR ,{WIDE_SPACE}AGE,HbA1c Result,"a ""b"",  c",Insulin,'
+    "READMITTED",
     3: "hba1c_result,a1c_result,age_numeric,insulin,race,num_procedures,readmitted",
     4: "patient_nbr,number_inpatient,age,gender,change,diag_1,readmitted",
     5: "encounter_id,patient_nbr,a1cresult,a1c_result,Insulin,insulin ,readmitted",
@@ -41,7 +43,8 @@ HEADERS = {
 }
 NUMBER_FIELDS = ["1", "2", "9", "10", " 10 ", "+3", "-4", "007", '"5"', "", "NA", "?"]
 OTHER_FIELDS = [
-    *("[70-80)", "None", "?", '"NULL"', "null", "Null", " NA", '""', '"a,b"', '"say ""hi"""', "a\\"),
+    *("[70-80)", "None", "?", '"NULL"', "null", "Null", " NA"),
+    *('""', '"a,b"', '"say ""hi"""', "a\\"),
     *("2147483648", "9223372036854775808", "1.5", ".5e-3", "5.", "1e", "\t6", "7\n", '"x\ny"', "3"),
 ]
 BROKEN_LINES = [None, "", " ", ",", '1,"unclosed', '1,str"ay', '1,"after"x', ' "a"', "1," * 7 + "1"]
@@ -71,7 +74,7 @@ def tables():
         "new_encounters": _with_repeats(rng, new, hospital.NEW_ENCOUNTER_SCHEMA),
         "risk_scores": _risk_scores(rng),
         "delivered_features": delivered.select(delivered_columns).slice(0, 50),
-        "delivered_targets": delivered.select(["row_no", "readmitted"]).take(list(range(59, 9, -1))),
+        "delivered_targets": delivered.select(["row_no", "readmitted"])[:9:-1],
         "export_sources": pa.table(
             {
                 "source_id": list(HEADERS),
@@ -147,5 +150,6 @@ def _export_lines(rng):
             fields.append(rng.choice(["<30", " <30", '"<30"', "NO", ""]))
             lines.append((source_id, ",".join(fields[: rng.choice([3, 7, 7, 7])])))
     lines += rng.sample(lines, 20)
-    records = [dict(zip(hospital.EXPORT_LINE_SCHEMA.names, (n, *line))) for n, line in enumerate(lines)]
+    names = hospital.EXPORT_LINE_SCHEMA.names
+    records = [dict(zip(names, (line_id, *line))) for line_id, line in enumerate(lines)]
     return pa.Table.from_pylist(records, to_arrow_schema(hospital.EXPORT_LINE_SCHEMA))

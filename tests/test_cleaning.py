@@ -88,7 +88,8 @@ def test_a_cohort_without_patients_keeps_all_rows_and_gets_a_blood_test_column(s
 
 
 def test_without_stay_ids_the_first_row_read_wins(spark):
-    raw = small_table(spark, [(1, "<30"), (2, "NO"), (1, "NO")], "patient_nbr int, readmitted string")
+    stays = [(1, "<30"), (2, "NO"), (1, "NO")]
+    raw = small_table(spark, stays, "patient_nbr int, readmitted string")
     assert rows(cohort.build_cohort(raw), "patient_nbr", "readmitted") == [(1, 1), (2, 0)]
 
 

@@ -17,8 +17,8 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 def test_a_result_can_be_saved_as_csv(spark, small_data, tmp_path):
     saved = str(tmp_path / "classes")
-    command = ["run", "class_distribution", "--data", small_data, "--save", saved, "--format", "csv"]
-    assert main(command) == 0
+    command = ["run", "class_distribution", "--data", small_data, "--save", saved]
+    assert main([*command, "--format", "csv"]) == 0
     assert_rows(read_csv(spark, saved), rows(exploration.class_distribution(spark, small_data)))
 
 
@@ -27,7 +27,8 @@ def test_a_trained_model_can_score_a_stream(spark, small_data, tmp_path):
     new_stays = read_table(spark, small_data, "new_encounters")
     new_stays.write.parquet(arrivals)
     assert main(["train", "logistic", "--data", small_data, "--output", model]) == 0
-    assert main(["stream", "scores", "--arrivals", arrivals, "--output", output, "--model", model]) == 0
+    options = ["--arrivals", arrivals, "--output", output, "--model", model]
+    assert main(["stream", "scores", *options]) == 0
     scores = KeyedTable(spark, f"{output}/scores", ["encounter_id"]).read()
     assert scores.count() == new_stays.distinct().count()
 

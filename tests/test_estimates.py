@@ -103,5 +103,6 @@ def test_distinct_counts_are_close(spark, request, data):
 
 def test_distinct_counts_of_nothing_and_of_nulls(spark):
     nulls = spark.range(3).select(F.lit("a").alias("group"), F.lit(None).cast("long").alias("x"))
-    for table, expected in [(nulls, [("a", 3, 1), ("all", 3, 1)]), (nulls.limit(0), [("all", 0, 0)])]:
+    cases = [(nulls, [("a", 3, 1), ("all", 3, 1)]), (nulls.limit(0), [("all", 0, 0)])]
+    for table, expected in cases:
         assert_rows(sketches.approx_distinct_counts(table, "group", {"n_x": "x"}, "all"), expected)

@@ -68,7 +68,8 @@ def test_linear_scores_are_those_of_the_exact_minimiser(spark, request, data):
     z_scores, is_train = table[scaled_names(FEATURES)], table.split == "train"
     intercept, coefficients = newton_logistic(z_scores[is_train], table.label[is_train])
     assert scored[["label", "split"]].equals(table[["label", "split"]])
-    np.testing.assert_allclose(scored.score, sigmoid(intercept + z_scores @ coefficients), atol=1e-5)
+    expected = sigmoid(intercept + z_scores @ coefficients)
+    np.testing.assert_allclose(scored.score, expected, atol=1e-5)
     assert (scored.prediction == (scored.score > 0.5)).all()
 
 
@@ -144,7 +145,8 @@ def test_contributions_credit_the_feature_that_moves_the_score(planted):
 
 
 def test_explanations_add_up_to_the_boosted_scores(spark, small_data):
-    scored = by_stay(training.boosted_trees(spark, small_data, QUICK.boosted).where("split = 'test'"))
+    everyone = training.boosted_trees(spark, small_data, QUICK.boosted)
+    scored = by_stay(everyone.where("split = 'test'"))
     explained = training.explain_scores(spark, small_data, QUICK.boosted).toPandas()
     patients = explained.sort_values("rank").groupby("encounter_id")
     assert patients.feature.agg(frozenset).eq(frozenset(FEATURES)).all()
@@ -157,13 +159,15 @@ def test_explanations_add_up_to_the_boosted_scores(spark, small_data):
 def test_a_saved_model_scores_new_stays_like_the_fitted_one(spark, awkward_data, tmp_path):
     scores = training.score_new_encounters(spark, awkward_data, str(tmp_path), QUICK.boosted)
     prepared = features.prepare_new_encounters(spark, awkward_data)
-    assert rows(scores, "encounter_id", "is_scored") == rows(prepared, "encounter_id", "is_complete")
+    complete = rows(prepared, "encounter_id", "is_complete")
+    assert rows(scores, "encounter_id", "is_scored") == complete
     assert set(rows(scores.where("NOT is_scored"), "score", "prediction")) == {(None, None)}
     fitted = training.fit_on_all(QUICK.boosted, features.ModelCohort.load(spark, awkward_data))
     saved = published(spark, str(tmp_path))
     assert_rows(saved.read("scores"), rows(scores))
     for scorer in (fitted, Scorer.load(saved)):
-        assert_rows(training.score_stays(scorer, features.new_stays(spark, awkward_data)), rows(scores))
+        rescored = training.score_stays(scorer, features.new_stays(spark, awkward_data))
+        assert_rows(rescored, rows(scores))
 
 
 @pytest.mark.parametrize("learner", [Logistic(), Forest(), Boosted()])

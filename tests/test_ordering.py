@@ -46,7 +46,7 @@ def test_ranges_are_even_when_values_are_crowded(spark):
     crowded = spark.range(20_000).select((0.5 + F.pow(F.col("id") / 20_000, 3) * 1e-3).alias("x"))
     ranged = ordering.with_range(crowded, "x", ordering.range_edges(crowded, "x"))
     sizes = [size for (size,) in rows(ranged.groupBy(ordering.RANGE).count(), "count")]
-    assert len(sizes) == 32 and max(sizes) < 2 * 20_000 / 32
+    assert len(sizes) >= 32 and max(sizes) < 2 * 20_000 / len(sizes)
 
 
 @pytest.mark.parametrize("descending", [False, True])

@@ -97,7 +97,7 @@ def test_train_only_preparation_ignores_test_rows(spark, awkward_data):
     changed = cohort.rows.withColumn("race", F.when(is_test, "!new").otherwise(F.col("race")))
     after = features.ModelCohort(changed).training_set(train_only=True)
     assert_rows(after.train.select(result.columns), rows(result.where("split = 'train'")))
-    assert rows(after.test.select("race").distinct()) == [(after.preparation.encoder.sizes["race"],)]
+    assert set(rows(after.test, "race")) == {(after.preparation.encoder.sizes["race"],)}
 
 
 def assert_standardised_by_training_rows(table, coded):

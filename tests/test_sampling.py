@@ -95,4 +95,5 @@ def test_unlabelled_rows_are_refused(spark):
 def test_the_jobs_share_one_split(spark, awkward_data):
     folded = features.stratified_kfold(spark, awkward_data)
     assert rows(folded.drop("fold")) == rows(features.stratified_split(spark, awkward_data))
-    assert set(sizes(folded, "split", "fold")) == {("test", None), *(("train", f) for f in range(5))}
+    parts = {("test", None), *(("train", fold) for fold in range(5))}
+    assert set(sizes(folded, "split", "fold")) == parts

@@ -59,7 +59,7 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
     from_earlier_run = set(tmp_path.iterdir())
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
     for step in range(10):
-        change = {step % 4: f"step {step}", step + 10: "new", **({None: "null"} if step == 4 else {})}
+        change = {None if step == 4 else step % 4: f"step {step}", step + 10: "new"}
         table.upsert(entries(change))
         expected |= change
         assert_rows(table.read(), expected.items())

@@ -8,6 +8,10 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The metrics that trade off against each other as the cut-off moves, and all of them.
+TRADE_OFF = ("precision", "recall", "f1")
+METRICS = ("accuracy", *TRADE_OFF)
+
 
 def is_probability(score: Column) -> Column:
     """Whether the score lies in [0, 1]. NaN does not: Spark orders it above every number."""

@@ -68,7 +68,8 @@ class Scorer:
     @classmethod
     def fit(cls, learner: Learner, preparation: Preparation, rows: DataFrame, key: str) -> Scorer:
         """Fit a model to cleaned rows, under a preparation that is already learned."""
-        return cls(preparation, fit(learner, preparation.transform(rows), preparation.features, key))
+        model = fit(learner, preparation.transform(rows), preparation.features, key)
+        return cls(preparation, model)
 
     @classmethod
     def load(cls, version: Version, learners: Sequence[Learner] = Learners()) -> Scorer:
@@ -110,7 +111,8 @@ def fit(
     log.info("Fitting %s to %s", learner, counts)
     estimator = learner.estimator(counts, len(inputs))
     estimator.setParams(featuresCol=_VECTOR, weightCol="weight")
-    fitted = estimator.fit(learner.arrange(examples, key, _training_partitions(learner, counts.total)))
+    partitions = _training_partitions(learner, counts.total)
+    fitted = estimator.fit(learner.arrange(examples, key, partitions))
     fitted.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES)
     return RiskModel(fitted, inputs)
 

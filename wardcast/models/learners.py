@@ -109,7 +109,7 @@ class Forest(Learner):
     seed: int = SEED
 
     def estimator(self, counts: ClassCounts, n_features: int) -> RandomForestClassifier:
-        # The square root of the feature count is rounded down; MLlib's 'sqrt' would round it up.
+        # The square root of the feature count is rounded down, unlike with MLlib's 'sqrt'.
         # Caching each row's nodes saves sending the growing forest to every task.
         return RandomForestClassifier(
             numTrees=self.trees,

@@ -29,7 +29,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str | Column] = ()) -
 
 
 def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The columns tn, fp, fn and tp as four rows of (label, prediction, n), empty cells included."""
+    """The columns tn, fp, fn and tp as four rows of (label, prediction, n), empty ones too."""
     cells = [
         F.struct(
             F.lit(actual).alias("label"),

@@ -39,7 +39,8 @@ def rename_aliases(df: DataFrame, aliases: Iterable[Alias]) -> DataFrame:
     """Give columns with a known spelling their canonical name."""
     names = df.columns
     for alias in aliases:
-        known = alias.spellings if set(names) & {alias.name, *alias.spellings} else alias.last_resort
+        is_present = any(name in names for name in (alias.name, *alias.spellings))
+        known = alias.spellings if is_present else alias.last_resort
         names = [alias.name if name in known else name for name in names]
     return _renamed(df, names)
 

@@ -103,7 +103,7 @@ class CategoryEncoder:
         return small_table(spark, self.frequent, _VOCABULARY_SCHEMA)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the columns by their codes, and count each row's unknown texts in ``n_unseen``."""
+        """Replace the columns by their codes, and count a row's unknown texts in ``n_unseen``."""
         codes, n_unseen = {}, F.lit(0)
         coded = df.withColumns({_code_of(name): self._inline_code(name) for name in self.sizes})
         for name, size in self.sizes.items():

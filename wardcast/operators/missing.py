@@ -9,7 +9,6 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from wardcast.operators.columns import by_name
 
@@ -23,7 +22,7 @@ def sentinels_to_null(
 
 def nans_to_null(df: DataFrame) -> DataFrame:
     """Null every NaN. Spark treats NaN as a very large value rather than a missing one."""
-    names = [field.name for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)]
+    names = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
     numbers = {name: F.when(~F.isnan(by_name(name)), by_name(name)) for name in names}
     return df.withColumns(numbers) if numbers else df
 
@@ -51,7 +50,7 @@ def missing_value_counts(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """
     alternatives = "|".join(map(re.escape, tokens))
     near_miss = rf"(?i)\A\p{{IsWhite_Space}}*+(?:{alternatives})?\p{{IsWhite_Space}}*+\z"
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
     zero = F.lit(0).cast("long")
 
     def tally(name: str) -> Column:
@@ -67,7 +66,8 @@ def missing_value_counts(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
             n_suspect.alias("n_suspect"),
         )
 
-    tallies = df.agg(F.count("*").alias("n_rows"), F.array(*map(tally, df.columns)).alias("columns"))
+    per_column = F.array(*map(tally, df.columns))
+    tallies = df.agg(F.count("*").alias("n_rows"), per_column.alias("columns"))
     return tallies.select("n_rows", F.inline("columns")).select(
         "column_name",
         "n_rows",

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardcast.session import shuffle_partitions
+from wardcast.session import cluster_width, few_partitions
 from wardcast.sources.scratch import materialize
 
 RANGE = "_range"
@@ -57,9 +57,9 @@ def range_edges(df: DataFrame, column: str) -> list[float]:
     They come from a quantile sketch, so they follow the data however it is spread. They decide
     only how work is shared between tasks: any edges give the same results.
     """
-    n_ranges = _RANGES_PER_TASK * shuffle_partitions(df.sparkSession)
+    n_ranges = _RANGES_PER_TASK * cluster_width(df.sparkSession)
     shares = [index / n_ranges for index in range(1, n_ranges)]
-    quantiles = df.approxQuantile(column, shares, relativeError=0.25 / n_ranges)
+    quantiles = few_partitions(df).approxQuantile(column, shares, relativeError=0.25 / n_ranges)
     return sorted({value for value in quantiles if math.isfinite(value)})
 
 

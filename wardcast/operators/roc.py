@@ -115,7 +115,7 @@ def roc_curve(
     placed = (
         points.withColumn("corners_before", sum_before(F.col("is_corner").cast("int"), inside))
         .join(_carried_across_ranges(points, by), [RANGE, *by])
-        .withColumns({"fp": F.col("fp") + F.col("fp_before"), "tp": F.col("tp") + F.col("tp_before")})
+        .withColumns({name: F.col(name) + F.col(f"{name}_before") for name in ("fp", "tp")})
     )
 
     is_first = F.col("fp") + F.col("tp") == F.col("neg") + F.col("pos")

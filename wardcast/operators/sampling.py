@@ -16,7 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from operator import or_
 
@@ -68,7 +68,7 @@ def stratified_split(
 
 def stratified_kfold(df: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0. Fold sizes differ by at most one, overall and within each class."""
-    return df.withColumn("fold", _part_number(df, key, seed, lambda sizes: fold_sizes(sizes, folds)))
+    return df.withColumn("fold", _part_number(df, key, seed, partial(fold_sizes, folds=folds)))
 
 
 def training_quotas(sizes: ClassSizes, test_share: float = TEST_SHARE) -> dict[int, int]:
@@ -124,7 +124,8 @@ class _Search:
         lows = sorted(low for low in counts if self.low <= low <= self.high)
         starts = [0, *accumulate(counts[low] for low in lows)]
         index = bisect_right(starts, self.skip) - 1
-        return _Search(self.label, lows[index], bits, counts[lows[index]], self.skip - starts[index])
+        low = lows[index]
+        return _Search(self.label, low, bits, counts[low], self.skip - starts[index])
 
 
 def _part_number(
@@ -172,6 +173,7 @@ def _finish(draws: DataFrame, searches: Sequence[_Search]) -> Sequence[_Search]:
 def _interval_counts(draws: DataFrame, bits: int) -> dict[int, Counter]:
     """Per label, the rows in each interval of ``2 ** bits`` draws, keyed by its lowest draw."""
     counts = defaultdict(Counter)
-    for label, prefix, n_rows in draws.groupBy("label", F.shiftright("draw", bits)).count().collect():
+    intervals = draws.groupBy("label", F.shiftright("draw", bits)).count()
+    for label, prefix, n_rows in intervals.collect():
         counts[label][prefix << bits] = n_rows
     return counts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators.distributions import QUARTILES
 from wardcast.operators.roc import evaluate
-from wardcast.session import shuffle_partitions
+from wardcast.session import few_partitions
 
 # A sketched quantile is off by at most one part in this many, in rank.
 _QUANTILE_ACCURACY = 10_000
@@ -28,7 +28,7 @@ def approx_quartiles(df: DataFrame, column: str, by: Sequence[str] = ()) -> Data
     """Per group: the exact count and extremes of a column, and its estimated quartiles."""
     estimates = F.percentile_approx(column, list(QUARTILES.values()), _QUANTILE_ACCURACY)
     return (
-        _few_sketches(df)
+        few_partitions(df)
         .groupBy(*by)
         .agg(
             F.count(column).alias("n"),
@@ -102,14 +102,15 @@ def approx_distinct_counts(
         return (F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")) + null_value).alias(name)
 
     totals = [F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *map(estimate, counted)]
-    return groups.groupBy(by).agg(*totals).unionByName(groups.agg(F.lit(overall).alias(by), *totals))
+    whole = groups.agg(F.lit(overall).alias(by), *totals)
+    return groups.groupBy(by).agg(*totals).unionByName(whole)
 
 
 def _class_summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the class sizes, and the ascending summaries ``negatives`` and ``positives``."""
     shares = ", ".join(f"{(index + 0.5) / _SUMMARY_POINTS}D" for index in range(_SUMMARY_POINTS))
     summary = F.percentile_approx("score", F.expr(f"array({shares})"), _QUANTILE_ACCURACY)
-    classes = _few_sketches(scored).groupBy(*by, "label")
+    classes = few_partitions(scored).groupBy(*by, "label")
     summarised = classes.agg(F.count("*").alias("n"), summary.alias("summary"))
     is_positive = F.col("label") == 1
     return summarised.groupBy(*by).agg(
@@ -118,8 +119,3 @@ def _class_summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max(F.when(is_positive, F.col("summary"))).alias("positives"),
         F.max(F.when(~is_positive, F.col("summary"))).alias("negatives"),
     )
-
-
-def _few_sketches(df: DataFrame) -> DataFrame:
-    """Let each task sketch many input splits: one task merges all of a group's sketches."""
-    return df.coalesce(shuffle_partitions(df.sparkSession))

@@ -48,7 +48,7 @@ def standard_columns(raw: DataFrame) -> DataFrame:
 
 
 def clean_values(stays: DataFrame) -> DataFrame:
-    """Null the placeholders and, where the columns exist, add ``age_numeric`` and code the outcome."""
+    """Null the placeholders; add ``age_numeric`` and code the outcome where there are such."""
     derived = {}
     if OUTCOME in stays.columns:
         derived[OUTCOME] = is_readmitted()
@@ -77,7 +77,8 @@ def build_cohort(raw: DataFrame) -> DataFrame:
 
 def labelled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort of the ``encounters`` table, with the outcome as ``label``."""
-    return build_cohort(read_table(spark, data_dir, "encounters")).withColumnRenamed(OUTCOME, "label")
+    cohort = build_cohort(read_table(spark, data_dir, "encounters"))
+    return cohort.withColumnRenamed(OUTCOME, "label")
 
 
 def report_size(name: str, cohort: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.metrics import apply_threshold, is_probability, predict_class
+from wardcast.functions.metrics import METRICS, apply_threshold, is_probability, predict_class
 from wardcast.hospital import PATIENT, STAY
 from wardcast.operators import classification, roc, thresholds
 from wardcast.operators.classification import CELLS, is_usable
@@ -115,7 +115,8 @@ def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("model") == model) & F.col("score").between(F.col("threshold"), 1.0)
     )
     patients = read_table(spark, data_dir, "new_encounters").select(STAY, PATIENT).distinct()
-    calls = flagged.join(patients, STAY, "left").select(STAY, PATIENT, "model", "score", "threshold")
+    listed = [STAY, PATIENT, "model", "score", "threshold"]
+    calls = flagged.join(patients, STAY, "left").select(listed)
     return sort_by(calls, [F.desc("score"), STAY], "priority")
 
 
@@ -172,9 +173,7 @@ def _best_model_and_cut_off(scores: DataFrame) -> tuple[str | None, float | None
 
 def _without_unusable_rows(metrics: DataFrame) -> DataFrame:
     n_usable = sum(map(F.col, CELLS))
-    undefined = {
-        name: F.when(n_usable > 0, F.col(name)) for name in ("accuracy", "precision", "recall", "f1")
-    }
+    undefined = {name: F.when(n_usable > 0, F.col(name)) for name in METRICS}
     return metrics.withColumns({"n": n_usable, "n_ignored": F.col("n") - n_usable, **undefined})
 
 

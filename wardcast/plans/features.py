@@ -165,7 +165,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The z-scores that the final linear model is fitted to, for every patient fit for modelling."""
+    """The z-scores of every patient fit for modelling: the input of the final linear model."""
     cohort = ModelCohort.load(spark, data_dir)
     prepared = cohort.preparation().transform(cohort.complete)
     return prepared.select(STAY, "label", *scaled_names(cohort.features))

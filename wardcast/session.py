@@ -33,9 +33,17 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, which operators take as the measure of the cluster."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks a stage should have: the shuffle width, or the number of cores if larger."""
+    shuffle_width = spark.conf.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
+    ) or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(shuffle_width), spark.sparkContext.defaultParallelism)
+
+
+def few_partitions(df: DataFrame) -> DataFrame:
+    """Let each task read many input splits, so that there are few partial sketches to merge."""
+    return df.coalesce(cluster_width(df.sparkSession))
 
 
 def run_concurrently(

@@ -42,10 +42,10 @@ class KeyedTable:
         live = self._live_versions()
         if not live:
             raise SourceError(f"No table has been stored at {self._location}.")
-        base, *changes = (version.read(_ROWS) for version in live)
-        if not changes:
+        base = live[0].read(_ROWS)
+        if len(live) == 1:
             return base
-        changed = self._newest_rows(changes)
+        changed = self._newest_rows([version.read(_ROWS, base.schema) for version in live[1:]])
         unchanged = join_with_null_keys(base, changed.select(self._keys), self._keys, "left_anti")
         return unchanged.unionByName(changed)
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardcast.errors import SourceError
 from wardcast.session import run_concurrently
@@ -46,14 +47,14 @@ class Version:
         """Where the named part of this version lies."""
         return f"{self.location}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """The named table."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The named table. Giving its schema saves the job that would look it up."""
+        return self.spark.read.load(self.path(name), "parquet", schema)
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return the written rows, so later steps do not compute them again."""
         table.write.partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(table.schema).parquet(self.path(name))
+        return self.read(name, table.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables at the same time."""
@@ -72,7 +73,8 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
         storage, pattern = file_system(self._spark, f"{self._location}/*/{_MARKER}")
-        folders = [marker.getPath().getParent().toString() for marker in storage.globStatus(pattern)]
+        markers = storage.globStatus(pattern)
+        folders = [marker.getPath().getParent().toString() for marker in markers]
         found = [
             Version(self._spark, folder, int(name["number"]), name["kind"])
             for folder in folders

@@ -95,7 +95,7 @@ def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query takes to copy them."""
+    """Apply the settings that the session leaves open, until a starting query has copied them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardcast.functions.metrics import TRADE_OFF
 from wardcast.hospital import RISK_SCORE_SCHEMA
 from wardcast.operators.classification import CELLS, classification_metrics, is_usable
 from wardcast.operators.thresholds import best_threshold, threshold_sweep
@@ -57,7 +58,7 @@ class LiveThresholds(StreamJob):
 
     def _publish(self, sweep: DataFrame, batch_id: int) -> None:
         n_rows = sum(map(F.col, CELLS)).alias("n")
-        best = best_threshold(sweep, ["model"])
+        best = best_threshold(sweep, ["model"]).select("model", n_rows, "threshold", *TRADE_OFF)
         with self._published.new_version() as version:
-            version.write("best", best.select("model", n_rows, "threshold", "precision", "recall", "f1"))
+            version.write("best", best)
         self._published.retire_before(version.number - KEPT_SNAPSHOTS)
