@@ -22,6 +22,15 @@ def test_a_result_can_be_saved_as_csv(spark, small_data, tmp_path):
     assert_rows(read_csv(spark, saved), rows(exploration.class_distribution(spark, small_data)))
 
 
+def test_a_published_table_can_be_listed_and_shown(spark, small_data, tmp_path, capsys):
+    assert main(["run", "csv_cohort", "--data", small_data, "--output", str(tmp_path)]) == 0
+    capsys.readouterr()
+    assert main(["show", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.split() == ["cohort", "files", "lines"]
+    assert main(["show", str(tmp_path), "files"]) == 0
+    assert "positive_rate" in capsys.readouterr().out
+
+
 def test_a_trained_model_can_score_a_stream(spark, small_data, tmp_path):
     model, arrivals, output = (str(tmp_path / name) for name in ("model", "arrivals", "output"))
     new_stays = read_table(spark, small_data, "new_encounters")

@@ -50,21 +50,23 @@ def test_a_stopped_run_leaves_the_earlier_output_and_a_rerun_replaces_all_of_it(
     assert [published(spark, output).read(name).count() for name in "ab"] == [3, 3]
 
 
-def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize(("n_stored", "is_rewritten"), [(1, True), (20_000, False)])
+def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path, n_stored, is_rewritten):
     def entries(pairs):
         return small_table(spark, pairs.items(), "key int, value string")
 
-    expected = {0: "earlier run", None: "earlier run"}
+    expected = {key: f"stored as {key}" for key in [None, *range(n_stored)]}
     KeyedTable(spark, str(tmp_path), ["key"]).replace(entries(expected))
     from_earlier_run = set(tmp_path.iterdir())
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
-    for step in range(10):
+    for step in range(7):
         change = {None if step == 4 else step % 4: f"step {step}", step + 10: "new"}
         table.upsert(entries(change))
         expected |= change
         assert_rows(table.read(), expected.items())
     left = set(tmp_path.iterdir())
     assert from_earlier_run < left and len(left) < table.revision()
+    assert any("-full-" in folder.name for folder in left - from_earlier_run) == is_rewritten
 
 
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):

@@ -43,7 +43,7 @@ class Feed:
     def run(self):
         """Start the job afresh on its folder, as after a restart, and let it catch up."""
         job = self.new_job()
-        job.catch_up(job.arrivals(str(self._arrivals), files_per_batch=1))
+        job.catch_up(job.arrivals(str(self._arrivals), files_per_batch=1), partitions=3)
         return job
 
 
@@ -76,6 +76,7 @@ def test_live_cohort(spark, awkward_data, tmp_path, monkeypatch):
     result = run_with_a_crash(feed, monkeypatch).result()
     assert_rows(result, rows(cohort.labelled_cohort(spark, awkward_data), *result.columns))
     assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.parametrize("n_writes", [1, 2])

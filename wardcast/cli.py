@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import SetupError, WardcastError
 from wardcast.models.learners import Learners
@@ -63,8 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name listed by 'jobs'")
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--output", help="where a job that writes a report publishes it")
-    run.add_argument("--save", help="new folder for the job's result, which is otherwise shown")
-    run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+    show = add_command("show", _show)
+    show.add_argument("output", help="the output location of an earlier run")
+    show.add_argument("table", nargs="?", help="without it, the tables are listed")
+
+    for giving_rows in (run, show):
+        giving_rows.add_argument("--save", help="new folder for the rows, which are else shown")
+        giving_rows.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
     study = add_command("study", _run_study)
     source = {"dest": "sources", "action": "append", "metavar": "LOCATION"}
@@ -83,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files land")
     stream.add_argument("--output", required=True, help="folder for the checkpoint and tables")
     stream.add_argument("--every", help="poll at this interval, such as '1 minute'; else catch up")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="by default, all that are waiting")
+    stream.add_argument("--partitions", type=int, help="of the job's state; fixed once started")
     stream.add_argument("--headers", help="for 'exports': Parquet table of the files' headers")
     stream.add_argument("--model", help="for 'scores': the output of 'train'")
     return parser
@@ -101,7 +108,19 @@ def _run_job(args: argparse.Namespace) -> None:
     options = {"output": args.output} if args.output else {}
     if options and "output" not in inspect.signature(job).parameters:
         raise SetupError(f"{args.job} writes no report; use --save to keep its result.")
-    result = job(build_session(), args.data, **options)
+    _hand_over(job(build_session(), args.data, **options), args)
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Show or export a table of a published report."""
+    report = published(build_session(), args.output)
+    if args.table:
+        _hand_over(report.read(args.table), args)
+    else:
+        print("\n".join(report.names()))
+
+
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.save:
         result.show(truncate=False)
     elif args.format == "csv":
@@ -124,7 +143,8 @@ def _train(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     job = _stream_job(build_session(), args)
-    job.start(job.arrivals(args.arrivals, args.files_per_batch), args.every).awaitTermination()
+    arrivals = job.arrivals(args.arrivals, args.files_per_batch)
+    job.start(arrivals, args.every, args.partitions).awaitTermination()
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -28,9 +27,6 @@ log = logging.getLogger(__name__)
 _VECTOR = "_features"
 _PROBABILITIES = "_probabilities"
 
-# Keeps a cached training partition, with what a forest notes per row and tree, near 500 MB.
-_MAX_ROWS_PER_TASK = 250_000
-
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -111,8 +107,7 @@ def fit(
     log.info("Fitting %s to %s", learner, counts)
     estimator = learner.estimator(counts, len(inputs))
     estimator.setParams(featuresCol=_VECTOR, weightCol="weight")
-    partitions = _training_partitions(learner, counts.total)
-    fitted = estimator.fit(learner.arrange(examples, key, partitions))
+    fitted = estimator.fit(learner.arrange(examples, key, counts.total))
     fitted.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES)
     return RiskModel(fitted, inputs)
 
@@ -142,13 +137,3 @@ def _checked_counts(rows: DataFrame, inputs: Sequence[str]) -> ClassCounts:
     if gaps:
         raise TrainingDataError(f"Training rows have missing values in {gaps}.")
     return ClassCounts(n_negative, n_positive)
-
-
-def _training_partitions(learner: Learner, n_rows: int) -> int:
-    """How many partitions to train on.
-
-    A fit is up to thousands of short jobs, so the cost of starting tasks is balanced against the
-    work in each. Only the row count decides, so that every cluster draws the same samples.
-    """
-    balanced = math.sqrt(max(n_rows / learner.task_cost_in_rows, 1))
-    return max(2 ** round(math.log2(balanced)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))

@@ -40,6 +40,9 @@ class Learner(ABC):
     # Starting a task and merging its result costs about as much as training on this many rows.
     task_cost_in_rows: ClassVar[int] = 6_000
 
+    # What MLlib caches for this many rows takes about 500 MB.
+    max_rows_per_task: ClassVar[int] = 2_000_000
+
     @abstractmethod
     def estimator(self, counts: ClassCounts, n_features: int) -> ProbabilisticClassifier:
         """The MLlib estimator for fitting rows with these class counts."""
@@ -52,14 +55,23 @@ class Learner(ABC):
         """Row weights. In validation, the fitted rows are only a part of the training set."""
         return balanced_class_weights(counts)
 
-    def arrange(self, rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    def arrange(self, rows: DataFrame, key: str, n_rows: int) -> DataFrame:
         """The rows as the fit should see them.
 
         MLlib samples rows, and pairs them with their running predictions, by their position in a
         partition. A fixed order makes fits repeatable. The checkpoint lets a lost partition be
         read back in that order, and keeps the query plan out of the fit's thousands of tasks.
         """
-        return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
+        return checkpoint(rows.repartition(self.partitions(n_rows), key).sortWithinPartitions(key))
+
+    def partitions(self, n_rows: int) -> int:
+        """How many partitions to train on.
+
+        A fit is up to thousands of short jobs, so the cost of starting tasks is balanced against
+        the work in each. Only the row count decides, so every cluster draws the same samples.
+        """
+        balanced = math.sqrt(max(n_rows / self.task_cost_in_rows, 1))
+        return max(2 ** round(math.log2(balanced)), math.ceil(n_rows / self.max_rows_per_task))
 
 
 @dataclass(frozen=True)
@@ -72,7 +84,6 @@ class Logistic(Learner):
 
     name = "logistic"
     model_type = LogisticRegressionModel
-    task_cost_in_rows = 10_000
 
     max_iterations: int = 1000
     penalty: float = 1.0
@@ -90,9 +101,9 @@ class Logistic(Learner):
     def inputs(self, features: Sequence[str]) -> list[str]:
         return scaled_names(features)
 
-    def arrange(self, rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    def arrange(self, rows: DataFrame, key: str, n_rows: int) -> DataFrame:
         """Nothing is sampled, so the rows need no order and no shuffle."""
-        return rows.coalesce(partitions)
+        return rows.coalesce(self.partitions(n_rows))
 
 
 @dataclass(frozen=True)
@@ -102,6 +113,7 @@ class Forest(Learner):
     name = "forest"
     model_type = RandomForestClassificationModel
     task_cost_in_rows = 1_000
+    max_rows_per_task = 250_000
 
     trees: int = 200
     max_depth: int = 10

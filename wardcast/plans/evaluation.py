@@ -181,9 +181,8 @@ def _comparison(counts: DataFrame, roc_points: DataFrame, sweep: DataFrame) -> D
     best = thresholds.best_threshold(sweep, MODEL).select(
         "model", F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1")
     )
-    one_row_per_model = counts.join(roc.area_under(roc_points, MODEL), "model", "left").join(
-        best, "model", "left"
-    )
+    areas = roc.area_under(roc_points, MODEL)
+    one_row_per_model = counts.join(areas, "model", "left").join(best, "model", "left")
     ranking = Window.orderBy(F.desc_nulls_last("auc"), "model")
     return one_row_per_model.select(
         *("model", "n", "n_ignored", "accuracy", "auc", "f1", "best_threshold", "best_f1"),

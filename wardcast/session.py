@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
+# How many actions of one step may run at once. Each running fit caches its own training rows, so
+# lower this where the cluster's memory holds only a few copies.
+CONCURRENCY_SETTING = "spark.wardcast.concurrentActions"
+
 _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -47,14 +51,14 @@ def few_partitions(df: DataFrame) -> DataFrame:
 
 
 def run_concurrently(
-    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]], parallelism: int = 8
+    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
     """Run independent Spark actions at the same time, starting them in the given order.
 
     Model fits and report tables are chains of short jobs that leave executors idle when they
     run one after another. The first failure is raised, and actions not yet begun are dropped.
     """
-    pool = ThreadPoolExecutor(parallelism)
+    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, "8")))
     try:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action))

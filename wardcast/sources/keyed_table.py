@@ -7,22 +7,29 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardcast.errors import SourceError
 from wardcast.operators.dedup import first_per_key
 from wardcast.operators.joins import join_with_null_keys
 from wardcast.sources.versions import FULL, Version, VersionedFolder
 
+# Besides full versions there are the rows of one upsert, and all changes since the last full one.
 _CHANGES = "changes"
+_COMBINED = "combined"
+
 _ROWS = "rows"
 
+# The table is written anew only when its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """One row per key; a null key is a key like any other.
 
     An upsert writes only the changed rows, as a new version, so its cost follows the change and
     not the table, and a stopped upsert leaves the table as it was. Readers lay the changes over
-    the last full version. After ``compact_after`` upserts they are folded into a new full one.
+    the last full version. To keep that quick, every ``compact_after`` of them are combined.
     """
 
     def __init__(
@@ -45,36 +52,48 @@ class KeyedTable:
         base = live[0].read(_ROWS)
         if len(live) == 1:
             return base
-        changed = self._newest_rows([version.read(_ROWS, base.schema) for version in live[1:]])
+        changed = self._newest_rows(live[1:], base.schema)
         unchanged = join_with_null_keys(base, changed.select(self._keys), self._keys, "left_anti")
         return unchanged.unionByName(changed)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be distinct, the whole table."""
-        superseded = self._live_versions()
-        with self._folder.new_version(FULL) as version:
-            version.write(_ROWS, rows)
-        if superseded:
-            # The state just superseded stays, for readers that are still using it.
-            self._folder.retire_before(superseded[0].number)
+        self._write(FULL, rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, whose keys must be distinct, replacing stored rows of the same key."""
         live = self._live_versions()
-        with self._folder.new_version(_CHANGES if live else FULL) as version:
-            version.write(_ROWS, rows)
+        self._write(_CHANGES if live else FULL, rows)
         if len(live) >= self._compact_after:
-            self.replace(self.read())
+            self._compact()
+
+    def _write(self, kind: str, rows: DataFrame) -> None:
+        with self._folder.new_version(kind) as version:
+            version.write(_ROWS, rows)
+
+    def _compact(self) -> None:
+        base, *changes = live = self._live_versions()
+        # Versions go one compaction after they were superseded, as readers may still use them.
+        self._folder.retire(keep={version.number for version in live})
+        if sum(version.size() for version in changes) < _REWRITE_SHARE * base.size():
+            self._write(_COMBINED, self._newest_rows(changes, base.read(_ROWS).schema))
+        else:
+            self._write(FULL, self.read())
 
     def _live_versions(self) -> list[Version]:
-        """The last full version and the changes after it."""
-        versions = self._folder.versions()
-        starts = [index for index, version in enumerate(versions) if version.kind == FULL]
-        return versions[starts[-1] :] if starts else []
+        """The last full version, and the versions that hold the changes since."""
+        live = []
+        for version in self._folder.versions():
+            still_needed = {FULL: [], _COMBINED: live[:1], _CHANGES: live}[version.kind]
+            live = [*still_needed, version]
+        return live
 
-    def _newest_rows(self, changes: Sequence[DataFrame]) -> DataFrame:
+    def _newest_rows(self, changes: Sequence[Version], schema: StructType) -> DataFrame:
         if len(changes) == 1:
-            return changes[0]
-        numbered = [rows.withColumn("_upsert", F.lit(index)) for index, rows in enumerate(changes)]
+            return changes[0].read(_ROWS, schema)
+        numbered = [
+            version.read(_ROWS, schema).withColumn("_version", F.lit(version.number))
+            for version in changes
+        ]
         stacked = reduce(DataFrame.unionByName, numbered)
-        return first_per_key(stacked, self._keys, [F.desc("_upsert")]).drop("_upsert")
+        return first_per_key(stacked, self._keys, [F.desc("_version")]).drop("_version")

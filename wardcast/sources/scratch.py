@@ -44,15 +44,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage, which is removed when the application ends."""
+    location = new_folder(spark, "scratch")
+    storage, path = file_system(spark, location)
+    storage.mkdirs(path)
+    storage.deleteOnExit(path)
+    return location
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table, for steps that make several passes.
 
     Unlike a cache, the table survives the loss of executors, and each pass reads only the
-    columns it needs. It is removed when the application ends.
+    columns it needs. It lasts as long as the application.
     """
-    spark = df.sparkSession
-    location = new_folder(spark, "scratch")
-    df.write.parquet(location)
-    storage, path = file_system(spark, location)
-    storage.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(location)
+    location = temporary_folder(df.sparkSession)
+    df.write.parquet(location, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -47,6 +47,17 @@ class Version:
         """Where the named part of this version lies."""
         return f"{self.location}/{name}"
 
+    def names(self) -> list[str]:
+        """The names of this version's parts."""
+        storage, path = file_system(self.spark, self.location)
+        parts = [entry for entry in storage.listStatus(path) if entry.isDirectory()]
+        return sorted(part.getPath().getName() for part in parts)
+
+    def size(self) -> int:
+        """The bytes that this version takes up."""
+        storage, path = file_system(self.spark, self.location)
+        return storage.getContentSummary(path).getLength()
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The named table. Giving its schema saves the job that would look it up."""
         return self.spark.read.load(self.path(name), "parquet", schema)
@@ -103,14 +114,15 @@ class VersionedFolder:
         self._made_here.append(version)
         log.info("Published %s", folder)
 
-    def retire_before(self, number: int) -> None:
-        """Remove earlier versions that this object wrote, so a long stream does not pile them up.
+    def retire(self, keep: Container[int]) -> None:
+        """Remove the versions that this object wrote, except those whose numbers are in ``keep``.
 
-        Versions from other runs are never touched.
+        This stops a long stream from piling them up. Versions from other runs are never touched.
         """
-        while self._made_here and self._made_here[0].number < number:
-            storage, path = file_system(self._spark, self._made_here.pop(0).location)
+        for version in [made for made in self._made_here if made.number not in keep]:
+            storage, path = file_system(self._spark, version.location)
             storage.delete(path, True)
+            self._made_here.remove(version)
 
 
 def publish(

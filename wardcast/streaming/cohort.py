@@ -12,10 +12,10 @@ from wardcast.plans.cohort import build_cohort, clean_values
 from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.versions import VersionedFolder, published
 from wardcast.streaming.job import (
-    KEPT_SNAPSHOTS,
     STATE_ON_DISK,
     StreamJob,
     newly_first,
+    publish_snapshot,
     upsert_into,
 )
 
@@ -31,7 +31,7 @@ class LiveCohort(StreamJob):
     """
 
     schema = ENCOUNTER_SCHEMA
-    settings = STATE_ON_DISK
+    default_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -57,6 +57,9 @@ class LiveInsulinCrosstab(StreamJob):
 
     schema = ENCOUNTER_SCHEMA
 
+    # Without this, a batch's cached changes are written as one small file per shuffle partition.
+    default_settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._patients = KeyedTable(spark, f"{folder}/patients", [PATIENT])
@@ -98,9 +101,7 @@ class LiveInsulinCrosstab(StreamJob):
             .where(n_patients > 0)
             .withColumn("positive_rate", F.col("n_readmitted") / n_patients)
         )
-        with self._counts.new_version() as version:
-            version.write("counts", counts)
-        self._counts.retire_before(version.number - KEPT_SNAPSHOTS)
+        publish_snapshot(self._counts, "counts", counts)
 
 
 def _tally(stay: Column, sign: int) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardcast.sources.keyed_table import KeyedTable
+from wardcast.sources.versions import VersionedFolder
 
 # State with a row per patient or stay outgrows the heap. These settings keep it in RocksDB, and
 # checkpoint only what a batch changed.
@@ -27,8 +28,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# How many superseded snapshots of a published result stay readable.
-KEPT_SNAPSHOTS = 10
+# How many snapshots of a published result stay readable.
+_KEPT_SNAPSHOTS = 10
 
 
 class StreamJob(ABC):
@@ -39,7 +40,8 @@ class StreamJob(ABC):
     """
 
     schema: ClassVar[StructType]
-    settings: ClassVar[Mapping[str, str]] = {}
+    default_settings: ClassVar[Mapping[str, str]] = {}
+    default_partitions: ClassVar[int | None] = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -52,16 +54,30 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(location)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It polls ``every`` interval, or stops once it has caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the job. It polls ``every`` interval, or stops once it has caught up.
+
+        ``partitions`` replaces the session's shuffle width. Spark fixes it for a job's state at
+        the first start, and every batch pays for each partition.
+        """
+        spark = stream.sparkSession
+        settings = {
+            name: value
+            for name, value in self.default_settings.items()
+            if spark.conf.get(name, None) is None
+        }
+        if width := partitions or self.default_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(width)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(stream.sparkSession, self.settings):
+        with _temporary_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -93,14 +109,24 @@ def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     )
 
 
+def publish_snapshot(folder: VersionedFolder, name: str, table: DataFrame) -> None:
+    """Publish the current state of a small result, and drop this run's oldest snapshots of it."""
+    with folder.new_version() as version:
+        version.write(name, table)
+    folder.retire(keep=range(version.number, version.number - _KEPT_SNAPSHOTS, -1))
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, until a starting query has copied them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

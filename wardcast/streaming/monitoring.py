@@ -12,13 +12,17 @@ from wardcast.operators.classification import CELLS, classification_metrics, is_
 from wardcast.operators.thresholds import best_threshold, threshold_sweep
 from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.versions import VersionedFolder, published
-from wardcast.streaming.job import KEPT_SNAPSHOTS, StreamJob, upsert_into
+from wardcast.streaming.job import StreamJob, publish_snapshot, upsert_into
+
+# Scores are counted before the shuffle, so the state is a few rows on a cluster of any size.
+_PARTITIONS = 4
 
 
 class MonthlyMetrics(StreamJob):
     """Each model's confusion counts, accuracy and F1 per month; late rows count in their own."""
 
     schema = RISK_SCORE_SCHEMA
+    default_partitions = _PARTITIONS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -43,6 +47,7 @@ class LiveThresholds(StreamJob):
     """
 
     schema = RISK_SCORE_SCHEMA
+    default_partitions = _PARTITIONS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -59,6 +64,4 @@ class LiveThresholds(StreamJob):
     def _publish(self, sweep: DataFrame, batch_id: int) -> None:
         n_rows = sum(map(F.col, CELLS)).alias("n")
         best = best_threshold(sweep, ["model"]).select("model", n_rows, "threshold", *TRADE_OFF)
-        with self._published.new_version() as version:
-            version.write("best", best)
-        self._published.retire_before(version.number - KEPT_SNAPSHOTS)
+        publish_snapshot(self._published, "best", best)

@@ -18,7 +18,7 @@ class LiveScores(StreamJob):
     """A table of scores from a saved model. A stay is written once, however late it is repeated."""
 
     schema = NEW_ENCOUNTER_SCHEMA
-    settings = STATE_ON_DISK
+    default_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, saved_model: Version):
         super().__init__(spark, folder)
