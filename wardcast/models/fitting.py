@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardcast.errors import TrainingDataError
 from wardcast.functions.metrics import predict_class
 from wardcast.models.learners import Learner, Learners
-from wardcast.operators.balance import ClassCounts
+from wardcast.operators.balance import ClassCounts, class_sizes
 from wardcast.operators.columns import by_name
 from wardcast.operators.missing import is_complete
 from wardcast.operators.preparation import Preparation
@@ -123,10 +123,7 @@ def score_with_all(models: Mapping[str, RiskModel], rows: DataFrame, key: str) -
 def _checked_counts(rows: DataFrame, inputs: Sequence[str]) -> ClassCounts:
     """The class counts of rows that can be fitted; otherwise an error that says why not."""
     n_rows, n_negative, n_positive, *n_values = rows.agg(
-        F.count("*"),
-        F.count_if(F.col("label") == 0),
-        F.count_if(F.col("label") == 1),
-        *(F.count(by_name(name)) for name in inputs),
+        F.count("*"), *class_sizes(), *(F.count(by_name(name)) for name in inputs)
     ).first()
     if not (n_negative and n_positive):
         raise TrainingDataError(

@@ -19,8 +19,7 @@ class ClassCounts:
     @classmethod
     def of(cls, df: DataFrame, label: str | Column = "label") -> ClassCounts:
         """Count the classes of a table, in one pass over its label."""
-        counts = class_balance(df.select(label).toDF("label")).first()
-        return cls(counts["n_negative"], counts["n_positive"])
+        return cls(*df.select(label).toDF("label").agg(*class_sizes()).first())
 
     @property
     def total(self) -> int:
@@ -42,13 +41,15 @@ def filter_by_class(df: DataFrame, label: int) -> DataFrame:
     return df.where(F.col("label") == label)
 
 
+def class_sizes() -> list[Column]:
+    """The aggregates ``n_negative`` and ``n_positive``."""
+    label = F.col("label")
+    return [F.count_if(label == 0).alias("n_negative"), F.count_if(label == 1).alias("n_positive")]
+
+
 def class_balance(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the size of each class, the positive rate and the negatives per positive."""
-    counts = df.groupBy(*by).agg(
-        F.count_if(F.col("label") == 0).alias("n_negative"),
-        F.count_if(F.col("label") == 1).alias("n_positive"),
-    )
-    return balance_from_counts(counts, by)
+    return balance_from_counts(df.groupBy(*by).agg(*class_sizes()), by)
 
 
 def balance_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:

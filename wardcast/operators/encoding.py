@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators.columns import by_name
 from wardcast.operators.ordering import sort_by
+from wardcast.operators.tallies import per_value
 from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import small_table
 
@@ -26,9 +27,8 @@ _Entry = Row("column_name", "category", "code", "n", "is_mode")
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null text occurs, as (column_name, category, n), in one pass."""
-    texts = [by_name(name).cast("string").alias(name) for name in columns]
-    cells = df.unpivot([], texts, "column_name", "category").where(F.col("category").isNotNull())
-    return cells.groupBy("column_name", "category").agg(F.count("*").alias("n"))
+    counts = per_value(df, columns, "string", [F.count("*").alias("n")])
+    return counts.withColumnRenamed("value", "category")
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
