@@ -10,7 +10,8 @@ from wardcast import hospital
 from wardcast.errors import SchemaError
 from wardcast.operators import columns, dedup, joins, missing
 from wardcast.plans import cohort, exploration, ingest
-from wardcast.sources.tables import read_table, small_table
+from wardcast.session import small_table
+from wardcast.sources.tables import read_table
 
 
 def named(spark, *names):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, pairwise_auc, physical_plan, rows
 from wardcast.operators import classification, roc, thresholds
 from wardcast.plans import evaluation
-from wardcast.sources.tables import read_table, small_table
+from wardcast.session import small_table
+from wardcast.sources.tables import read_table
 from wardcast.sources.versions import published
 
 

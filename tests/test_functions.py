@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from wardcast.functions import metrics, text
 from wardcast.functions.records import split_record
-from wardcast.sources.tables import small_table
+from wardcast.session import small_table
 
 
 def applied(spark, expression, values, data_type="string"):

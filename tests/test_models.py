@@ -25,7 +25,7 @@ from wardcast.models.learners import Boosted, Forest, Learners, Logistic
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans import features, selection, training
-from wardcast.sources.tables import small_table
+from wardcast.session import small_table
 from wardcast.sources.versions import published
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows
 from wardcast.operators import ordering
-from wardcast.sources.tables import small_table
+from wardcast.session import small_table
 
 
 @pytest.fixture

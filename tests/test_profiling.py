@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows
 from wardcast.operators import association, balance, distributions
 from wardcast.plans import exploration
-from wardcast.sources.tables import small_table
+from wardcast.session import small_table
 from wardcast.sources.versions import published
 
 

@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from wardcast import scratch
 from wardcast.errors import SetupError, SourceError
-from wardcast.session import run_concurrently
-from wardcast.sources import scratch
+from wardcast.session import run_concurrently, small_table
 from wardcast.sources.keyed_table import KeyedTable
-from wardcast.sources.tables import small_table
 from wardcast.sources.versions import publish, published
 
 

@@ -29,10 +29,7 @@ PLACEHOLDERS = ("?", "None")
 # The blood test column: its name in tables, its name in header reports, and its known spellings.
 A1C = "a1cresult"
 A1C_HEADER = "A1Cresult"
-A1C_SPELLINGS = ("a1c_result", "a1cresult")
-A1C_LAST_RESORT = ("hba1c_result",)
-COLUMN_ALIASES = (Alias(A1C, A1C_SPELLINGS, A1C_LAST_RESORT),)
-HEADER_ALIASES = (Alias(A1C_HEADER, A1C_SPELLINGS, A1C_LAST_RESORT),)
+COLUMN_ALIASES = (Alias(A1C, spellings=("a1c_result", "a1cresult"), last_resort="hba1c_result"),)
 
 # Integer codes and counts of a stay. The two codes are used as plain numbers.
 INTEGER_FEATURES = (

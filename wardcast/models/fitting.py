@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from wardcast.errors import TrainingDataError
 from wardcast.functions.metrics import predict_class
 from wardcast.models.learners import Learner, Learners
+from wardcast.models.preparation import Preparation
 from wardcast.operators.balance import ClassCounts, class_sizes
 from wardcast.operators.columns import by_name
 from wardcast.operators.missing import is_complete
-from wardcast.operators.preparation import Preparation
 from wardcast.operators.scaling import assemble_features
 from wardcast.sources.versions import Version
 

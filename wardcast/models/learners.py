@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from wardcast.operators.balance import ClassCounts, balanced_class_weights, positive_class_weights
 from wardcast.operators.sampling import SEED
 from wardcast.operators.scaling import scaled_names
-from wardcast.sources.scratch import checkpoint
+from wardcast.scratch import checkpoint
 
 # Enough split candidates for every distinct value of a clinical count; MLlib's default is 32.
 _MAX_BINS = 256

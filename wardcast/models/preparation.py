@@ -36,10 +36,10 @@ class Preparation:
     @classmethod
     def load(cls, version: Version) -> Preparation:
         """The preparation whose ``tables`` were written to an output."""
-        scaler = Scaler.from_statistics(version.read("scaling").drop("is_categorical"))
-        flagged = version.read("scaling").where("is_categorical").select("feature").collect()
-        categorical = [name for name in scaler.learned if (name,) in flagged]
-        return cls(CategoryEncoder.from_vocabulary(version.read("vocabulary"), categorical), scaler)
+        stored = version.read("scaling").collect()
+        categorical = [row.feature for row in stored if row.is_categorical]
+        encoder = CategoryEncoder.from_vocabulary(version.read("vocabulary"), categorical)
+        return cls(encoder, Scaler.from_statistics(stored))
 
     @property
     def features(self) -> list[str]:

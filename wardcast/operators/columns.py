@@ -17,12 +17,12 @@ from wardcast.functions.text import WHITE_SPACE
 class Alias:
     """A canonical column name and its known spellings, in normalised form.
 
-    A ``last_resort`` name stands for the column only in a table that has none of ``spellings``.
+    The ``last_resort`` name stands for the column only in a table that has none of ``spellings``.
     """
 
     name: str
     spellings: tuple[str, ...]
-    last_resort: tuple[str, ...] = ()
+    last_resort: str | None = None
 
 
 def by_name(name: str) -> Column:
@@ -40,7 +40,7 @@ def rename_aliases(df: DataFrame, aliases: Iterable[Alias]) -> DataFrame:
     names = df.columns
     for alias in aliases:
         is_present = any(name in names for name in (alias.name, *alias.spellings))
-        known = alias.spellings if is_present else alias.last_resort
+        known = alias.spellings if is_present else [alias.last_resort]
         names = [alias.name if name in known else name for name in names]
     return _renamed(df, names)
 

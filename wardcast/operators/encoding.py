@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wardcast.operators.columns import by_name
 from wardcast.operators.ordering import sort_by
 from wardcast.operators.tallies import per_value
-from wardcast.sources.scratch import materialize
-from wardcast.sources.tables import small_table
+from wardcast.scratch import materialize
+from wardcast.session import small_table
 
 log = logging.getLogger(__name__)
 

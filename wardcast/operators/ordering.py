@@ -13,8 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardcast.scratch import materialize
 from wardcast.session import cluster_width, few_partitions
-from wardcast.sources.scratch import materialize
 
 RANGE = "_range"
 

@@ -6,7 +6,7 @@ This one divides by the population deviation, and by 1 for a constant feature.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators.columns import by_name
 from wardcast.operators.missing import with_blank_row
-from wardcast.sources.tables import small_table
+from wardcast.session import small_table
 
 _STATISTICS_SCHEMA = "feature string, feature_no int, n bigint, mean double, scale double"
 
@@ -57,17 +57,19 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Scaler:
         """Learn the statistics of the features in one pass."""
-        return cls.from_statistics(scaler_statistics(df, features))
+        return cls.from_statistics(scaler_statistics(df, features).collect())
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame) -> Scaler:
-        """The scaler whose ``statistics`` table, of one row per feature, this is."""
-        rows = sorted(statistics.collect(), key=lambda row: row.feature_no)
-        return cls({row.feature: row for row in rows})
+    def from_statistics(cls, rows: Iterable[Row]) -> Scaler:
+        """The scaler whose ``statistics`` table has these rows."""
+        return cls({row.feature: row for row in sorted(rows, key=lambda row: row.feature_no)})
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """The learned state, in the form of ``scaler_statistics``."""
-        return small_table(spark, self.learned.values(), _STATISTICS_SCHEMA)
+        rows = [
+            (name, row.feature_no, row.n, row.mean, row.scale) for name, row in self.learned.items()
+        ]
+        return small_table(spark, rows, _STATISTICS_SCHEMA)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add each feature's z-score as a ``z_`` column; a null stays null."""

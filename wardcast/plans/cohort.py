@@ -16,8 +16,8 @@ from wardcast.hospital import DELIVERY_ROW, OUTCOME, PATIENT, STAY
 from wardcast.operators import columns, dedup, missing
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.ordering import sort_by
+from wardcast.scratch import new_folder
 from wardcast.sources.keyed_table import KeyedTable
-from wardcast.sources.scratch import new_folder
 from wardcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def standard_columns(raw: DataFrame) -> DataFrame:
 
 
 def clean_values(stays: DataFrame) -> DataFrame:
-    """Null the placeholders; add ``age_numeric`` and code the outcome where there are such."""
+    """Null the placeholders, derive ``age_numeric`` and code the outcome; skip absent columns."""
     derived = {}
     if OUTCOME in stays.columns:
         derived[OUTCOME] = is_readmitted()

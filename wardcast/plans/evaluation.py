@@ -16,7 +16,7 @@ from wardcast.operators.classification import CELLS, is_usable
 from wardcast.operators.joins import lookup_join
 from wardcast.operators.ordering import range_edges, sort_by
 from wardcast.plans.features import new_stays
-from wardcast.sources.scratch import materialize
+from wardcast.scratch import materialize
 from wardcast.sources.tables import read_table
 from wardcast.sources.versions import publish
 

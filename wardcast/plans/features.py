@@ -17,16 +17,17 @@ from wardcast.hospital import (
     PATIENT,
     STAY,
 )
+from wardcast.models.preparation import Preparation
 from wardcast.operators import balance, columns, encoding, missing, sampling, scaling
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.dedup import first_per_key
 from wardcast.operators.encoding import CategoryEncoder
-from wardcast.operators.preparation import Preparation
 from wardcast.operators.sampling import TEST, TRAIN
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans.cohort import build_cohort, clean_values, labelled_cohort
-from wardcast.sources.scratch import materialize
-from wardcast.sources.tables import read_table, small_table
+from wardcast.scratch import materialize
+from wardcast.session import small_table
+from wardcast.sources.tables import read_table
 from wardcast.sources.versions import publish
 
 log = logging.getLogger(__name__)

@@ -14,15 +14,15 @@ from wardcast.hospital import STAY, TOP_FEATURES
 from wardcast.models import inspection, validation
 from wardcast.models.fitting import Scorer, score_with_all
 from wardcast.models.learners import Boosted, Forest, Learners, Logistic
+from wardcast.models.preparation import Preparation
 from wardcast.operators import roc, sampling, thresholds
 from wardcast.operators.classification import confusion_matrix
 from wardcast.operators.ordering import range_edges
-from wardcast.operators.preparation import Preparation
 from wardcast.operators.sampling import FOLDS
 from wardcast.plans.features import ModelCohort, TrainingSet
 from wardcast.plans.training import fit_on_split
+from wardcast.scratch import materialize
 from wardcast.session import run_concurrently
-from wardcast.sources.scratch import materialize
 from wardcast.sources.versions import Version, publish
 
 log = logging.getLogger(__name__)

@@ -1,13 +1,16 @@
-"""The Spark session, and running independent Spark jobs side by side in it."""
+"""The Spark session: starting it, sizing work to it and running actions side by side in it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
@@ -37,6 +40,17 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows held in Python, such as coefficients or fitted statistics.
+
+    Going through Arrow puts the rows into the plan itself, so reading them needs no Python
+    workers and Spark knows their size.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks a stage should have: the shuffle width, or the number of cores if larger."""
     shuffle_width = spark.conf.get(

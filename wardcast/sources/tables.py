@@ -1,13 +1,6 @@
-"""Named Parquet tables in a data folder, and tables made of fitted values."""
+"""Named Parquet tables in a data folder."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,14 +11,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few rows held in Python, such as coefficients or fitted statistics.
-
-    Going through Arrow puts the rows into the plan itself, so reading them needs no Python
-    workers and Spark knows their size.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardcast.errors import SourceError
+from wardcast.scratch import file_system, new_folder
 from wardcast.session import run_concurrently
-from wardcast.sources.scratch import file_system, new_folder
 
 log = logging.getLogger(__name__)
 

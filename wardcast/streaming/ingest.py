@@ -26,7 +26,7 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sources: DataFrame):
         super().__init__(spark, folder)
-        self._headers = exports.read_headers(sources, hospital.HEADER_ALIASES)
+        self._headers = exports.read_headers(sources, hospital.COLUMN_ALIASES)
 
     def stays(self) -> DataFrame:
         """The loaded lines as typed stays."""
