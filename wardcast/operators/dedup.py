@@ -26,15 +26,17 @@ def first_per_key(
 def first_per_key_with_counts(df: DataFrame, key: str, order: str) -> DataFrame:
     """``first_per_key``, with the group's ``n_rows`` and its ``n_distinct`` values of ``order``.
 
-    The counts are taken over two columns only, so whole rows are shuffled once. As a struct the
-    key is never null, which lets the final join reuse the partitioning that both sides have.
+    The counts are taken over two columns only, so whole rows are shuffled once.
     """
-    keyed = df.withColumn("_key", F.struct(key))
-    counts = keyed.groupBy("_key").agg(
+    # As a struct the key is never null, so the join can reuse the partitioning of both sides.
+    # Leading with its hash spares the sorts most comparisons of structs.
+    group = {"_hash": F.xxhash64(key), "_key": F.struct(key)}
+    keyed = df.withColumns(group)
+    counts = keyed.groupBy(*group).agg(
         F.count("*").alias("n_rows"), F.count_distinct(order).alias("n_distinct")
     )
-    first_rows = first_per_key(keyed, ["_key"], [order])
-    return first_rows.join(counts.hint("merge"), "_key").drop("_key")
+    first_rows = first_per_key(keyed, list(group), [order])
+    return first_rows.join(counts.hint("merge"), list(group)).drop(*group)
 
 
 def earlier_arrivals(stored: DataFrame, arrivals: DataFrame, key: str, order: str) -> DataFrame:

@@ -72,7 +72,7 @@ def validate_models(prepared: TrainingSet, learners: Learners) -> DataFrame:
 def choose_threshold(report: Version, scores: DataFrame) -> DataFrame:
     """Write and return one model's threshold sweep, with the best F1 marked and logged."""
     marked = thresholds.mark_best(thresholds.threshold_sweep(scores))
-    sweep = report.write("threshold_sweep", marked)
+    sweep = report.write("threshold_sweep", marked.orderBy("step"))
     log.info(
         "Best cut-off %(threshold).2f: precision %(precision).4f, recall %(recall).4f, F1 %(f1).4f",
         sweep.where("is_best").first().asDict(),
