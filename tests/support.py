@@ -10,7 +10,7 @@ from wardcast.hospital import CATEGORICAL_FEATURES, FEATURES
 from wardcast.models.learners import Boosted, Forest, Learners
 
 # Small ensembles, which take the same code paths as the full ones in a fraction of the time.
-QUICK = Learners(forest=Forest(trees=15, max_depth=4), boosted=Boosted(trees=4, max_depth=3))
+QUICK = Learners(forest=Forest(trees=16, max_depth=4), boosted=Boosted(trees=4, max_depth=3))
 
 
 def rows(df, *columns):

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -22,11 +23,12 @@ from wardcast.hospital import FEATURES
 from wardcast.models import inspection, validation
 from wardcast.models.fitting import Scorer, fit
 from wardcast.models.learners import Boosted, Forest, Learners, Logistic
+from wardcast.models.preparation import Preparation
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans import features, selection, training
 from wardcast.session import small_table
-from wardcast.sources.versions import published
+from wardcast.sources.versions import publish, published
 
 
 def by_stay(df):
@@ -54,6 +56,30 @@ def test_default_settings_reach_mllib(spark):
     assert forest.getSeed() == boosted.getSeed() == 42
 
 
+@pytest.mark.parametrize(("trees", "expected"), [(200, [50] * 4), (30, [15] * 2), (7, [7])])
+def test_groves_add_up_to_the_forest(trees, expected):
+    groves = Forest(trees=trees).members()
+    assert [grove.trees for grove in groves] == expected
+    assert len({grove.seed for grove in groves}) == len(groves)
+
+
+def test_a_saved_forest_scores_the_mean_of_all_its_trees(spark, planted, tmp_path):
+    preparation = Preparation.fit(planted, ["noise", "signal"], categorical=[])
+    with publish(spark, str(tmp_path), "test") as version:
+        Scorer.fit(QUICK.forest, preparation, planted, "id").save(version)
+    scorer = Scorer.load(version)
+    trees = [tree for grove in scorer.model.members for tree in grove.trees]
+    row = scorer.score(planted).where("signal = 7").first()
+    shares = [tree.predictProbability(Vectors.dense(row.noise, row.signal))[1] for tree in trees]
+    assert len(set(shares)) == QUICK.forest.trees and row.score == pytest.approx(np.mean(shares))
+
+
+def test_without_any_split_no_feature_is_important(spark, planted):
+    forest, boosted = (fit(each, planted, ["fixed"], "id") for each in QUICK[1:])
+    assert_rows(inspection.impurity_importance(spark, forest), [("fixed", 0.0)])
+    assert_rows(inspection.gain_importance(spark, boosted), [("fixed", 0, 0.0, 0.0)])
+
+
 def test_in_validation_only_the_boosted_weight_comes_from_the_whole_training_set(spark):
     positive = small_table(spark, [(1,)], "label int")
     weights = [learner.weights(ClassCounts(6, 2), ClassCounts(18, 2)) for learner in Learners()]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +21,23 @@ from wardcast.operators.balance import ClassCounts, class_sizes
 from wardcast.operators.columns import by_name
 from wardcast.operators.missing import is_complete
 from wardcast.operators.scaling import assemble_features
+from wardcast.session import run_concurrently
 from wardcast.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
 _VECTOR = "_features"
-_PROBABILITIES = "_probabilities"
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted MLlib classifier and the columns it reads, in order."""
+    """The fitted MLlib classifiers whose average is the model, and the columns that they read."""
 
-    fitted: ProbabilisticClassificationModel
+    members: Sequence[ProbabilisticClassificationModel]
     inputs: Sequence[str]
 
     def with_vector(self, df: DataFrame) -> DataFrame:
-        """Add the vector column that ``fitted`` reads; a missing input enters it as 0."""
+        """Add the vector column that the members read; a missing input enters it as 0."""
         filled = [F.coalesce(by_name(name).cast("double"), F.lit(0.0)) for name in self.inputs]
         return df.withColumn(_VECTOR, array_to_vector(F.array(*filled)))
 
@@ -45,12 +46,14 @@ class RiskModel:
 
         Both are null for a row that lacks an input.
         """
-        score = F.when(is_complete(self.inputs), vector_to_array(F.col(_PROBABILITIES))[1])
+        outputs = [member.getProbabilityCol() for member in self.members]
+        mean = sum(vector_to_array(F.col(name))[1] for name in outputs) / len(outputs)
         return (
-            self.fitted.transform(self.with_vector(df))
-            .withColumn("score", score)
+            PipelineModel(self.members)
+            .transform(self.with_vector(df))
+            .withColumn("score", F.when(is_complete(self.inputs), mean))
             .withColumn("prediction", predict_class(F.col("score")))
-            .drop(_VECTOR, _PROBABILITIES)
+            .drop(_VECTOR, *outputs)
         )
 
 
@@ -71,14 +74,14 @@ class Scorer:
     def load(cls, version: Version, learners: Sequence[Learner] = Learners()) -> Scorer:
         """The scorer saved in an output; its model is of the kind of one of the learners."""
         preparation = Preparation.load(version)
-        fitted = DefaultParamsReader.loadParamsInstance(version.path("model"), version.spark)
-        learner = next(each for each in learners if isinstance(fitted, each.model_type))
-        return cls(preparation, RiskModel(fitted, learner.inputs(preparation.features)))
+        members = PipelineModel.load(version.path("model")).stages
+        learner = next(each for each in learners if isinstance(members[0], each.model_type))
+        return cls(preparation, RiskModel(members, learner.inputs(preparation.features)))
 
     def save(self, version: Version) -> None:
         """Write the model, in MLlib's format, next to its modes, codes and scaling."""
         version.write_all(self.preparation.tables(version.spark))
-        self.model.fitted.save(version.path("model"))
+        PipelineModel(self.model.members).save(version.path("model"))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Prepare and score cleaned rows, of a table or a stream. Each row is scored on its own."""
@@ -105,11 +108,16 @@ def fit(
         array_to_vector(assemble_features(inputs)).alias(_VECTOR),
     )
     log.info("Fitting %s to %s", learner, counts)
-    estimator = learner.estimator(counts, len(inputs))
-    estimator.setParams(featuresCol=_VECTOR, weightCol="weight")
-    fitted = estimator.fit(learner.arrange(examples, key, counts.total))
-    fitted.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES)
-    return RiskModel(fitted, inputs)
+    arranged = learner.arrange(examples, key, counts.total)
+
+    def fit_member(index: int, member: Learner) -> ProbabilisticClassificationModel:
+        estimator = member.estimator(counts, len(inputs))
+        fitted = estimator.setParams(featuresCol=_VECTOR, weightCol="weight").fit(arranged)
+        fitted.setRawPredictionCol("").setPredictionCol("")
+        return fitted.setProbabilityCol(f"_probabilities_{index}")
+
+    fits = {index: partial(fit_member, index, each) for index, each in enumerate(learner.members())}
+    return RiskModel(list(run_concurrently(rows.sparkSession, fits).values()), inputs)
 
 
 def score_with_all(models: Mapping[str, RiskModel], rows: DataFrame, key: str) -> DataFrame:

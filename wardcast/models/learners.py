@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
 from pyspark.ml.classification import (
@@ -27,6 +27,12 @@ from wardcast.scratch import checkpoint
 # Enough split candidates for every distinct value of a clinical count; MLlib's default is 32.
 _MAX_BINS = 256
 
+# How many groves a forest is grown in, if its trees divide evenly.
+_GROVES = 4
+
+# MLlib adds the partition number to the seed, so the seeds of groves must lie far apart.
+_SEED_STRIDE = 2**32
+
 # Every boosting task carries the trees since the last checkpoint, so they are kept few.
 _TREES_PER_CHECKPOINT = 5
 
@@ -47,6 +53,10 @@ class Learner(ABC):
     def estimator(self, counts: ClassCounts, n_features: int) -> ProbabilisticClassifier:
         """The MLlib estimator for fitting rows with these class counts."""
 
+    def members(self) -> list[Learner]:
+        """Independent parts of the model, which are fitted side by side and averaged."""
+        return [self]
+
     def inputs(self, features: Sequence[str]) -> list[str]:
         """The columns that the model reads for these features."""
         return list(features)
@@ -112,7 +122,7 @@ class Forest(Learner):
 
     name = "forest"
     model_type = RandomForestClassificationModel
-    task_cost_in_rows = 1_000
+    task_cost_in_rows = 15_000
     max_rows_per_task = 250_000
 
     trees: int = 200
@@ -133,6 +143,16 @@ class Forest(Learner):
             seed=self.seed,
         )
 
+    def members(self) -> list[Forest]:
+        """Equal groves, each with a seed of its own; their average is the forest.
+
+        A task keeps split statistics for every open node of every tree it grows. Fewer trees per
+        task means less to hold in the CPU's cache and to shuffle, which halves the time of a fit.
+        """
+        groves = math.gcd(self.trees, _GROVES)
+        seeds = [self.seed + index * _SEED_STRIDE for index in range(groves)]
+        return [replace(self, trees=self.trees // groves, seed=seed) for seed in seeds]
+
 
 @dataclass(frozen=True)
 class Boosted(Learner):
