@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.session import cluster_width
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 _SALTS = 64
 
@@ -48,9 +50,36 @@ def lookup_join(
     The lookup table is measured and broadcast if it is small. Otherwise the rows of each key are
     salted by the well-spread column ``spread_by``, and the lookup is repeated for every salt.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if _measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("shuffle_hash"), [key, "_salt"], "left").drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it fits; a larger one is shuffled."""
+    return F.broadcast(table) if _measured_bytes(table) <= broadcast_bytes else table
+
+
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window, but never put a group into one task.
+
+    Groups are reduced before the shuffle. The result goes back to the rows by a join salted with
+    the well-spread column ``spread_by``, and is repeated only for the salts that a group uses.
+    ``rows`` is read twice, and rows with a null key are left out.
+    """
+    salts = F.lit(cluster_width(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    groups = salted.groupBy(*keys).agg(
+        F.collect_set("_salt").alias("_salt"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

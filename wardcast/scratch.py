@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +56,46 @@ def temporary_folder(spark: SparkSession) -> str:
     return location
 
 
+class ScratchScope:
+    """The scratch tables of one ``scratch_scope`` block."""
+
+    def __init__(self, spark: SparkSession, enclosing: ScratchScope | None):
+        self.folder = temporary_folder(spark)
+        self._enclosing = enclosing
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store a result so that it outlives this block; it belongs to the enclosing one."""
+        return _store(df, self._enclosing)
+
+
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+    """Remove the tables that ``materialize`` makes inside the block when the block ends."""
+    scope = ScratchScope(spark, _current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(token)
+        storage, path = file_system(spark, scope.folder)
+        storage.delete(path, True)
+        storage.cancelDeleteOnExit(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table, for steps that make several passes.
 
     Unlike a cache, the table survives the loss of executors, and each pass reads only the
-    columns it needs. It lasts as long as the application.
+    columns it needs. It lasts as long as the innermost ``scratch_scope``, or else the application.
     """
-    location = temporary_folder(df.sparkSession)
-    df.write.parquet(location, mode="append")
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    return _store(df, _current_scope.get())
+
+
+def _store(df: DataFrame, scope: ScratchScope | None) -> DataFrame:
+    spark = df.sparkSession
+    location = f"{scope.folder if scope else temporary_folder(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
