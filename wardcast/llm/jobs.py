@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.errors import SetupError
-from wardcast.llm.documents import in_fold
+from wardcast.llm.decontamination import Decontaminator
+from wardcast.llm.documents import in_fold, texts
 from wardcast.llm.exact_dedup import find_copies
 from wardcast.llm.jaccard_join import JaccardJoin
 from wardcast.llm.language import LanguageIdentifier
+from wardcast.llm.language_model import LanguageModel
+from wardcast.llm.licenses import scan_licenses
+from wardcast.llm.line_dedup import BoilerplateRemover
+from wardcast.llm.mixing import Mixer, cycled_weights
+from wardcast.llm.pii.candidates import KINDS
+from wardcast.llm.pii.detection import PiiDetector
+from wardcast.llm.pii.examples import made_up_examples
 from wardcast.llm.token_counts import count_tokens, load_automaton
 from wardcast.sources.tables import read_table
 
@@ -23,9 +32,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document which of its byte-identical copies stays."""
-    return find_copies(read_table(spark, data_dir, "documents"))
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(0, folds=10)
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +45,42 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(width=4, threshold=0.85).groups(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of every document is benchmark text, with a digest of the items found."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    report = Decontaminator().scan(docs, items)
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that every document states."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document which of its byte-identical copies stays."""
+    return find_copies(read_table(spark, data_dir, "documents"))
+
+
+def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the lines that ten or more sources have."""
+    return BoilerplateRemover().clean(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the sources 1, 2 and 3 in turn, and say how many words each document gives."""
+    docs = read_table(spark, data_dir, "documents")
+    return Mixer().plan(docs, cycled_weights(docs, (1, 2, 3))).usage()
+
+
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Count every document's word pieces.
 
@@ -42,5 +90,31 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = No
         if "TOKENIZER_DIR" not in os.environ:
             raise SetupError("Give a vocabulary file, or set TOKENIZER_DIR.")
         vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(read_table(spark, data_dir, "documents"), load_automaton(vocabulary))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data as kind:start:end.
+
+    The counts and ``base_sha256`` cover the spans that strict rules prove. ``spans`` also has those
+    that the model adds.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return count_tokens(docs, load_automaton(vocabulary))
+    found = PiiDetector.fit(made_up_examples(spark)).find(docs)
+    certain = F.col("certain")
+    counts = [
+        F.count_if(certain & (F.col("kind") == kind)).alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    per_document = texts(docs).select("doc_id").distinct().join(found, "doc_id", "left")
+    return per_document.groupBy("doc_id").agg(
+        *counts,
+        F.sha2(_span_list(certain), 256).alias("base_sha256"),
+        _span_list(certain.isNotNull()).alias("spans"),
+    )
+
+
+def _span_list(wanted: Column) -> Column:
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    entry = F.struct(rank, "start", F.concat_ws(":", "kind", "start", "end").alias("label"))
+    return F.array_join(F.sort_array(F.collect_list(F.when(wanted, entry)))["label"], ",")

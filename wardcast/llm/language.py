@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.errors import TrainingDataError
 from wardcast.llm.arrays import GOLDEN, bounds_of, run_sums, text_slices
-from wardcast.llm.documents import texts, without
+from wardcast.llm.documents import identified, texts, without
 from wardcast.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -169,10 +169,19 @@ class LanguageIdentifier:
                     }
                 )
 
-        marked = rows.withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
+        marked = rows.withColumn("has_letter", _has_letter())
         return marked.mapInArrow(classify, "doc_id long, lang_pred string, score double")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65) -> DataFrame:
-        """The rows, unchanged, whose language is determined with at least ``min_score``."""
+        """The rows, unchanged, whose language is determined with at least ``min_score``.
+
+        A model that has learned nothing cannot judge, and rejects only texts without a letter.
+        """
+        if not self.languages:
+            return identified(docs).where(_has_letter())
         rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
         return without(docs, self.predict(docs).where(rejected))
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
