@@ -70,8 +70,8 @@ class JaccardJoin:
             postings = cut.prefixes(self._ratio).withColumn("component", F.col("id"))
             candidates = self._tiled_candidates(self._unsettled(postings), sets)
             links = self._links(cut, candidates).select(
-                F.least("id", "other_id").alias("class_id"),
-                F.greatest("id", "other_id").alias("other_class_id"),
+                F.col("id").alias("class_id"),
+                F.col("other_id").alias("other_class_id"),
                 (F.col("overlap") / F.col("union")).alias("similarity"),
             )
             return scope.keep(links), scope.keep(members.drop("n_rows"))
@@ -210,7 +210,9 @@ class JaccardJoin:
         both = F.col("size") + F.col("other_size")
         is_alike = self._reaches(both - differing, both + differing)
         meetings = own.join(other, ["token", "row", "column"])
-        return meetings.where(is_new & self._within_reach & is_alike)
+        return meetings.where(is_new & self._within_reach & is_alike).select(
+            F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+        )
 
     def _tiled(self, rows: DataFrame, dealt: tuple[str, str], copied: tuple[str, str]) -> DataFrame:
         """Deal the rows along one axis of their token's tiles and copy them along the other."""
