@@ -1,6 +1,7 @@
 """Comparing results, and brute-force versions of what the library computes."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,7 @@ import numpy as np
 
 from wardcast.hospital import CATEGORICAL_FEATURES, FEATURES
 from wardcast.models.learners import Boosted, Forest, Learners
+from wardcast.scratch import checkpoint_folder
 
 # Small ensembles, which take the same code paths as the full ones in a fraction of the time.
 QUICK = Learners(forest=Forest(trees=16, max_depth=4), boosted=Boosted(trees=4, max_depth=3))
@@ -42,6 +44,25 @@ def assert_agrees_with_sql(df, statement, data_dir):
         assert_rows(df, expected.fetchall())
 
 
+@contextmanager
+def settings(spark, values):
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def scratch_folders(spark):
+    return set(Path(checkpoint_folder(spark).removeprefix("file:")).glob("scratch-*"))
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

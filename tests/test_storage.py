@@ -1,12 +1,13 @@
 """Scratch tables, versioned outputs and keyed tables."""
 
+import shutil
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, scratch_folders
 from wardcast import scratch
 from wardcast.errors import SetupError, SourceError
 from wardcast.session import run_concurrently, small_table
@@ -34,6 +35,17 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    older, before = scratch.materialize(spark.range(1)), scratch_folders(spark)
+    with pytest.raises(KeyboardInterrupt), scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark) as inner:
+            made = run_concurrently(spark, {"side": lambda: scratch.materialize(spark.range(2))})
+            kept = inner.keep(made["side"])
+        assert len(scratch_folders(spark) - before) == 1 and kept.count() == 2
+        raise KeyboardInterrupt
+    assert scratch_folders(spark) == before and older.count() == 1
+
+
 def test_a_stopped_run_leaves_the_earlier_output_and_a_rerun_replaces_all_of_it(spark, tmp_path):
     output = str(tmp_path / "monthly report")
     with pytest.raises(SourceError, match="No complete output"):
@@ -68,6 +80,18 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path, n_stored
     assert any("-full-" in folder.name for folder in left - from_earlier_run) == is_rewritten
 
 
+def test_versions_of_earlier_runs_are_listed_for_expiry_but_not_removed(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not written by the library")
+    for step in range(12):
+        restarted = KeyedTable(spark, str(tmp_path), ["id"], compact_after=4)
+        restarted.upsert(spark.range(step, step + 1, numPartitions=1))
+    assert len(list(tmp_path.iterdir())) == restarted.revision() + 1
+    for version in restarted.superseded():
+        shutil.rmtree(version.location.removeprefix("file:"))
+    assert len(list(tmp_path.glob("0*"))) <= 4 and (tmp_path / "notes.txt").exists()
+    assert_rows(restarted.read(), [(step,) for step in range(12)])
+
+
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2).withColumn("value", F.lit("old")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,19 +49,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage, which is removed when the application ends."""
-    location = new_folder(spark, "scratch")
-    storage, path = file_system(spark, location)
-    storage.mkdirs(path)
-    storage.deleteOnExit(path)
-    return location
+    """An unused location on shared storage, which lasts as long as a ``materialize``d table."""
+    return _location(spark, _current_scope.get())
 
 
 class ScratchScope:
     """The scratch tables of one ``scratch_scope`` block."""
 
     def __init__(self, spark: SparkSession, enclosing: ScratchScope | None):
-        self.folder = temporary_folder(spark)
+        self.folder = _folder_until_exit(spark)
         self._enclosing = enclosing
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -85,6 +82,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
         storage.cancelDeleteOnExit(path)
 
 
+def releases_scratch(job: Callable) -> Callable:
+    """Give a job its own scope. It takes the session first, and returns no scratch rows."""
+
+    @functools.wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table, for steps that make several passes.
 
@@ -95,7 +103,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _store(df: DataFrame, scope: ScratchScope | None) -> DataFrame:
-    spark = df.sparkSession
-    location = f"{scope.folder if scope else temporary_folder(spark)}/{uuid.uuid4().hex}"
+    location = _location(df.sparkSession, scope)
     df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def _location(spark: SparkSession, scope: ScratchScope | None) -> str:
+    return f"{scope.folder if scope else _folder_until_exit(spark)}/{uuid.uuid4().hex}"
+
+
+def _folder_until_exit(spark: SparkSession) -> str:
+    location = new_folder(spark, "scratch")
+    storage, path = file_system(spark, location)
+    storage.mkdirs(path)
+    storage.deleteOnExit(path)
+    return location

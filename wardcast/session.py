@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import threading
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,8 +18,8 @@ from pyspark.sql.types import StructType
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
-# How many actions of one step may run at once. Each running fit caches its own training rows, so
-# lower this where the cluster's memory holds only a few copies.
+# How many actions of one step, and how many model fits in all, may run at once. Each running fit
+# caches its own training rows, so lower this where the cluster's memory holds only a few copies.
 CONCURRENCY_SETTING = "spark.wardcast.concurrentActions"
 
 _DEFAULT_SETTINGS = {
@@ -29,6 +32,9 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_slots = functools.cache(threading.Semaphore)
+_SLOTS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,10 +78,10 @@ def run_concurrently(
     Model fits and report tables are chains of short jobs that leave executors idle when they
     run one after another. The first failure is raised, and actions not yet begun are dropped.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, "8")))
+    pool = ThreadPoolExecutor(_concurrency(spark))
     try:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         for finished in as_completed(running.values()):
@@ -83,3 +89,13 @@ def run_concurrently(
         return {name: future.result() for name, future in running.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def fitting_slots(spark: SparkSession) -> threading.Semaphore:
+    """What a model fit holds while it runs, so that the limit spans all steps, however nested."""
+    with _SLOTS_LOCK:
+        return _slots(_concurrency(spark))
+
+
+def _concurrency(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONCURRENCY_SETTING, "8"))

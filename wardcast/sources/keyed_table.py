@@ -56,6 +56,12 @@ class KeyedTable:
         unchanged = join_with_null_keys(base, changed.select(self._keys), self._keys, "left_anti")
         return unchanged.unionByName(changed)
 
+    def superseded(self) -> list[Version]:
+        """The versions that the current rows no longer need, whichever run wrote them."""
+        live = self._live_versions()
+        newest = live[-1].number if live else 0
+        return [old for old in self._folder.versions() if old.number < newest and old not in live]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be distinct, the whole table."""
         self._write(FULL, rows)
