@@ -128,3 +128,9 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark):
     assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(salted)
     assert "_salt" in physical_plan(salted)
     assert rows(salted) == rows(broadcast) and salted.count() == 300
+
+
+def test_ids_given_as_text_are_ordered_as_numbers(spark):
+    stays = [("10", 1, "<30"), (" 9", 1, "NO"), ("?", 1, "<30"), ("x", 2, "<30")]
+    raw = small_table(spark, stays, "encounter_id string, patient_nbr int, readmitted string")
+    assert rows(cohort.build_cohort(raw), *raw.columns) == [(9, 1, 0), (None, 2, 1)]

@@ -42,9 +42,19 @@ def test_a_trained_model_can_score_a_stream(spark, small_data, tmp_path):
     assert scores.count() == new_stays.distinct().count()
 
 
+def test_files_can_be_converted_and_older_versions_listed(spark, tmp_path, capsys):
+    (tmp_path / "site.csv").write_text("beds\n3\n")
+    for _ in range(2):
+        assert main(["convert", f"{tmp_path}/site.csv", "--output", f"{tmp_path}/tables"]) == 0
+    assert "bigint" in capsys.readouterr().out
+    assert main(["superseded", f"{tmp_path}/tables"]) == 0
+    (listed,) = capsys.readouterr().out.split()
+    assert "/000001-full-" in listed
+
+
 def test_expected_failures_end_with_a_message(spark, tmp_path, capsys):
     absent = str(tmp_path / "absent.csv")
-    assert main(["study", "--csv", absent, "--output", str(tmp_path)]) == 1
+    assert main(["study", "--csv", absent, "--csv-lines", absent, "--output", str(tmp_path)]) == 1
     assert absent in capsys.readouterr().err
     assert main(["run", "roc_auc", "--data", absent, "--output", str(tmp_path)]) == 1
     assert "use --save" in capsys.readouterr().err

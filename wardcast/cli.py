@@ -7,17 +7,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import SetupError, WardcastError
 from wardcast.models.learners import Learners
 from wardcast.plans.catalog import JOBS
+from wardcast.plans.conversion import convert_files
 from wardcast.plans.ingest import csv_source, delivery_source, parquet_source
 from wardcast.plans.study import run_study
 from wardcast.plans.training import save_scorer
 from wardcast.session import build_session
 from wardcast.sources.csv_files import write_csv
+from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.versions import published
 from wardcast.streaming.cohort import LiveCohort, LiveInsulinCrosstab
 from wardcast.streaming.ingest import ExportIngest
@@ -77,8 +80,17 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--parquet", type=parquet_source, help="stays in Parquet", **source)
     study.add_argument("--delivery", type=delivery_source, help="features and targets", **source)
     study.add_argument("--csv", type=csv_source, help="stays in CSV files", **source)
+    one_per_line = partial(csv_source, multi_line=False)
+    study.add_argument("--csv-lines", type=one_per_line, help="the same, one per line", **source)
     study.add_argument("--output", required=True, help="where the report is published")
 
+    convert = add_command("convert", _convert)
+    convert.add_argument("files", nargs="+", help="they are numbered from 1, in this order")
+    convert.add_argument("--output", required=True, help="where the tables are published")
+
+    superseded = add_command("superseded", _list_superseded)
+    superseded.add_argument("output", help="a report's location, or a table in a stream's folder")
+
     train = add_command("train", _train)
     train.add_argument("model", choices=Learners._fields)
     train.add_argument("--data", required=True, help="folder of input tables")
@@ -135,6 +147,17 @@ def _run_study(args: argparse.Namespace) -> None:
     summary.orderBy("model_order").show()
 
 
+def _convert(args: argparse.Namespace) -> None:
+    """Convert CSV files into typed tables, and set their malformed lines aside."""
+    convert_files(build_session(), dict(enumerate(args.files, start=1)), args.output).show()
+
+
+def _list_superseded(args: argparse.Namespace) -> None:
+    """List the folders of an output that newer versions have replaced, and that may be expired."""
+    for version in KeyedTable(build_session(), args.output, keys=()).superseded():
+        print(version.location)
+
+
 def _train(args: argparse.Namespace) -> None:
     """Train a model on the whole history, and save it with its preparation."""
     save_scorer(build_session(), args.data, getattr(Learners(), args.model), args.output)

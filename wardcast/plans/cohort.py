@@ -9,14 +9,15 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from wardcast import hospital
-from wardcast.functions.text import binary_label, range_midpoint
+from wardcast.functions.text import binary_label, parse_as, range_midpoint
 from wardcast.hospital import DELIVERY_ROW, OUTCOME, PATIENT, STAY
 from wardcast.operators import columns, dedup, missing
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.ordering import sort_by
-from wardcast.scratch import new_folder
+from wardcast.scratch import materialize, new_folder
 from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.tables import read_table
 
@@ -42,8 +43,15 @@ def is_readmitted() -> Column:
 
 
 def standard_columns(raw: DataFrame) -> DataFrame:
-    """Stays under the study's column names. The outcome must be there; the blood test need not."""
+    """Stays under the study's column names. The outcome must be there; the blood test need not.
+
+    Stay ids and row numbers given as text become numbers, since they decide which stay is first.
+    One that is no whole number becomes null, and its stay counts as the patient's last.
+    """
     named = columns.rename_aliases(columns.normalize_column_names(raw), hospital.COLUMN_ALIASES)
+    for name in (STAY, DELIVERY_ROW):
+        if (name, "string") in named.dtypes:
+            named = named.withColumn(name, parse_as(F.col(name), LongType()))
     return columns.ensure_columns(named, required=[OUTCOME], optional={hospital.A1C: "string"})
 
 
@@ -81,15 +89,16 @@ def labelled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.withColumnRenamed(OUTCOME, "label")
 
 
-def report_size(name: str, cohort: DataFrame) -> DataFrame:
-    """Log a cohort's rows, columns and readmission rate, reading only its keys and outcome."""
-    log.info("%s: %s, %d columns", name, ClassCounts.of(cohort, OUTCOME), len(cohort.columns))
-    return cohort
+def stored_and_reported(name: str, cohort: DataFrame) -> DataFrame:
+    """Compute a cohort once, and log its rows, columns and readmission rate from what is stored."""
+    stored = materialize(cohort)
+    log.info("%s: %s, %d columns", name, ClassCounts.of(stored, OUTCOME), len(stored.columns))
+    return stored
 
 
 def clean_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first stay, with placeholders nulled, a numeric age and a 0/1 outcome."""
-    return report_size("Cohort", build_cohort(read_table(spark, data_dir, "encounters")))
+    return stored_and_reported("Cohort", build_cohort(read_table(spark, data_dir, "encounters")))
 
 
 def first_encounter_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
