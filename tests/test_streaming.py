@@ -66,7 +66,7 @@ def crash_after_write(feed, monkeypatch, n_writes=1):
 
 def run_with_a_crash(feed, monkeypatch, n_writes=1):
     feed.deliver(1).run()
-    crash_after_write(feed.deliver(1), monkeypatch, n_writes)
+    crash_after_write(feed.deliver(n_writes), monkeypatch, n_writes)
     return feed.deliver(len(feed.waiting)).run()
 
 
@@ -88,6 +88,21 @@ def test_live_crosstab(spark, awkward_data, tmp_path, monkeypatch, n_writes):
     assert len(VersionedFolder(spark, f"{tmp_path}/job/crosstab").versions()) == 3
 
 
+def test_a_crosstab_batch_touches_only_its_own_patients(spark, small_data, tmp_path):
+    history = read_table(spark, small_data, "encounters")
+    earlier = history.orderBy("encounter_id").limit(1).withColumn("encounter_id", F.lit(-(2**40)))
+    job = LiveInsulinCrosstab(spark, f"{tmp_path}/job")
+    for delivery in (history, earlier.withColumn("insulin", F.lit("Other"))):
+        delivery.write.parquet(f"{tmp_path}/encounters.parquet", "append")
+        query = job.start(job.arrivals(f"{tmp_path}/encounters.parquet"), partitions=2)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.numRowsTotal > 1000
+    assert state.customMetrics["rocksdbGetCount"] < 10
+    batch = exploration.insulin_crosstab(spark, str(tmp_path))
+    assert_rows(job.result().drop("positive_rate"), rows(batch))
+
+
 def test_live_scores_are_exact_and_written_once(spark, awkward_data, tmp_path):
     saved = training.save_scorer(spark, awkward_data, Logistic(), str(tmp_path / "model"))
     new_job = partial(LiveScores, saved_model=saved)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardcast.hospital import ENCOUNTER_SCHEMA, OUTCOME, PATIENT, STAY
-from wardcast.operators.dedup import earlier_arrivals
-from wardcast.plans.cohort import build_cohort, clean_values
+from wardcast.plans.cohort import clean_values
 from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.versions import VersionedFolder, published
 from wardcast.streaming.job import (
     STATE_ON_DISK,
     StreamJob,
+    changes_of_first,
     newly_first,
     publish_snapshot,
     upsert_into,
@@ -50,19 +50,16 @@ class LiveCohort(StreamJob):
 class LiveInsulinCrosstab(StreamJob):
     """Readmission counts by insulin status over first stays, published after every batch.
 
-    When an earlier stay arrives, the patient's previous stay has to be taken out of the counts.
-    A streaming aggregate does not tell what it replaced, so the state is a stored table, and each
-    batch adjusts the counts by its own changes instead of counting the cohort again.
+    When an earlier stay arrives, the patient's previous stay is taken out of the counts. Stays are
+    reduced before the shuffle, and a batch looks up only its own patients in the state store, so
+    its cost does not grow with the history.
     """
 
     schema = ENCOUNTER_SCHEMA
-
-    # Without this, a batch's cached changes are written as one small file per shuffle partition.
-    default_settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    default_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._patients = KeyedTable(spark, f"{folder}/patients", [PATIENT])
         self._counts = VersionedFolder(spark, f"{folder}/crosstab")
 
     def result(self) -> DataFrame:
@@ -70,27 +67,22 @@ class LiveInsulinCrosstab(StreamJob):
         return published(self.spark, f"{self.folder}/crosstab").read("counts")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        narrow = stream.select(STAY, PATIENT, "insulin", OUTCOME)
-        return narrow.writeStream.foreachBatch(self._absorb)
+        stays = clean_values(stream.select(STAY, PATIENT, "insulin", OUTCOME))
+        changes = changes_of_first(stays, PATIENT, STAY)
+        return changes.writeStream.outputMode("update").foreachBatch(self._absorb)
 
-    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish the counts first, as version ``batch_id + 1``, and then store the patients.
+    def _absorb(self, changes: DataFrame, batch_id: int) -> None:
+        """Publish the counts as version ``batch_id + 1``.
 
-        A batch that is run again finds its counts published, and only finishes the second step.
+        A batch that is run again may find them published. It then only brings the state up to date.
         """
-        arrivals = build_cohort(batch).select(*batch.columns)
-        stored = self._patients.read() if self._patients.revision() else arrivals.limit(0)
-        winners = earlier_arrivals(stored, arrivals, PATIENT, STAY)
-        changes = winners.where(~F.col("previous")[STAY].eqNullSafe(F.col(STAY))).persist()
-        try:
-            if self._counts.next_number() <= batch_id + 1:
-                self._publish_counts(changes)
-            self._patients.upsert(changes.drop("previous"))
-        finally:
-            changes.unpersist()
+        if self._counts.next_number() <= batch_id + 1:
+            self._publish_counts(changes)
+        else:
+            changes.write.format("noop").mode("overwrite").save()
 
     def _publish_counts(self, changes: DataFrame) -> None:
-        added, withdrawn = _tally(F.struct("insulin", OUTCOME), 1), _tally(F.col("previous"), -1)
+        added, withdrawn = _tally(F.col("first"), 1), _tally(F.col("previous"), -1)
         tallies = changes.select(F.inline(F.array(added, withdrawn))).dropna(subset="insulin")
         if earlier := self._counts.latest():
             tallies = tallies.unionByName(earlier.read("counts").drop("positive_rate"))

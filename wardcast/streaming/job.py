@@ -31,6 +31,9 @@ STATE_ON_DISK = {
 # How many snapshots of a published result stay readable.
 _KEPT_SNAPSHOTS = 10
 
+# The bits of a time in milliseconds, up to the year 2109, and of a count of those bits.
+_TIME_BITS, _COUNT_BITS = 42, 6
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and outputs lie together in one folder on shared storage.
@@ -102,6 +105,31 @@ def newly_first(stream: DataFrame, key: str, order: str) -> DataFrame:
     return firsts.where(F.col("first.arrived") == F.current_timestamp()).select("first.row.*")
 
 
+def changes_of_first(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """In update mode, each key's new ``first`` row and the ``previous`` one, if there was any.
+
+    A streaming aggregate does not tell what it replaced, so it is made to keep that. Every batch
+    gets a code: its time, followed by the number of zeros in it (a Berger code). Any other batch
+    then has a 0 in some place where this one has a 1. For each place, the state holds the first row
+    of the batches with a 0 there. The places where the current batch has a 1 are thus untouched by
+    it, and together they have seen every earlier batch. The state of a key has a fixed size.
+    """
+    time = F.unix_millis(F.current_timestamp())
+    code = F.shiftleft(time, _COUNT_BITS) + _TIME_BITS - F.bit_count(time)
+    places = [f"at_{n}" for n in range(_TIME_BITS + _COUNT_BITS)]
+    is_one = [F.getbit("code", F.lit(n)) == 1 for n in range(len(places))]
+    row = F.struct(order, *stream.drop(key, order).columns)
+    coded = stream.select(key, row.alias("row"), code.alias("code"))
+    state = coded.groupBy(key).agg(
+        *(F.min(F.when(~one, F.col("row"))).alias(place) for place, one in zip(places, is_one))
+    )
+    previous = F.least(*(F.when(one, F.col(place)) for place, one in zip(places, is_one)))
+    changes = state.withColumn("code", code).select(
+        key, F.least(*places).alias("first"), previous.alias("previous")
+    )
+    return changes.where(~F.col("first").eqNullSafe(F.col("previous")))
+
+
 def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     """A sink that upserts the rows of a streaming aggregate that each batch has changed."""
     return aggregate.writeStream.outputMode("update").foreachBatch(
