@@ -1,10 +1,12 @@
 """The linear model against Newton's method, and the tree models on held-out rows."""
 
 import logging
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -15,19 +17,20 @@ from tests.support import (
     newton_logistic,
     pairwise_auc,
     rows,
+    settings,
     sigmoid,
     standardised_by,
 )
 from wardcast.errors import TrainingDataError
 from wardcast.hospital import FEATURES
 from wardcast.models import inspection, validation
-from wardcast.models.fitting import Scorer, fit
+from wardcast.models.fitting import Scorer, TrainingRows, fit
 from wardcast.models.learners import Boosted, Forest, Learners, Logistic
 from wardcast.models.preparation import Preparation
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans import features, selection, training
-from wardcast.session import small_table
+from wardcast.session import CONCURRENCY_SETTING, small_table
 from wardcast.sources.versions import publish, published
 
 
@@ -232,3 +235,51 @@ def test_only_the_best_depth_is_tested(spark, small_data):
     winner = replace(QUICK.forest, max_depth=best.max_depth)
     test = training.random_forest(spark, small_data, winner).where("split = 'test'").toPandas()
     assert best.test_auc == pytest.approx(pairwise_auc(test.label, test.score))
+
+
+def test_one_limit_covers_all_fits_and_each_fold_is_arranged_once(spark, planted, monkeypatch):
+    running, peaks, arranged = [], [], []
+    fit_grove, arrange = RandomForestClassifier.fit, Forest.arrange
+
+    def watched_fit(estimator, examples):
+        running.append(estimator)
+        time.sleep(0.05)
+        peaks.append(len(running))
+        model = fit_grove(estimator, examples)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    monkeypatch.setattr(Forest, "arrange", lambda *args: arranged.append(1) or arrange(*args))
+    forests = {str(depth): Forest(trees=4, max_depth=depth) for depth in (1, 2)}
+    folded = planted.withColumn("fold", (F.col("id") % 2).cast("int"))
+    with settings(spark, {CONCURRENCY_SETTING: "3"}):
+        validation.cross_validate(folded, ["signal"], "id", forests, folds=2)
+    assert (len(peaks), max(peaks), len(arranged)) == (16, 3, 2)
+
+
+@pytest.mark.parametrize(("n_rows", "expected"), [(5_000, 1), (10_000_000, 300)])
+def test_a_large_linear_fit_uses_the_clusters_width(spark, n_rows, expected):
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        arranged = Logistic().arrange(spark.range(0, n_rows, numPartitions=1000), "id", n_rows)
+    assert arranged.rdd.getNumPartitions() == expected
+
+
+def test_the_learning_curve_matches_shorter_fits(spark, small_data):
+    learner = Boosted(trees=4, max_depth=5, learning_rate=0.9)
+    curve = sorted(selection.boosting_learning_curve(spark, small_data, learner).collect())
+    best = min(curve, key=lambda row: row.validation_loss)
+    assert [row for row in curve if row.is_best or row.test_auc] == [best] != curve[-1:]
+
+    prepared = features.ModelCohort.load(spark, small_data).training_set(folds=5)
+    counts = ClassCounts.of(prepared.train)
+    fitting = TrainingRows(prepared.train.where("fold > 0"), FEATURES, "encounter_id", counts)
+    for row in (curve[-1], best):
+        scored = fitting.fit(replace(learner, trees=row.n_rounds)).score(prepared.rows).toPandas()
+        losses = -np.log(np.where(scored.label, scored.score, 1 - scored.score))
+        weights = np.where(scored.label, counts.ratio, 1)
+        parts = (scored.fold > 0, scored.fold == 0)
+        assert row[1:3] == tuple(part.sum() for part in parts)
+        assert row[3:5] == pytest.approx([np.average(losses[p], weights=weights[p]) for p in parts])
+    test = scored[scored.split == "test"]
+    assert best.test_auc == pytest.approx(pairwise_auc(test.label, test.score))

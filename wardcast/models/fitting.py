@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ from wardcast.operators.balance import ClassCounts, class_sizes
 from wardcast.operators.columns import by_name
 from wardcast.operators.missing import is_complete
 from wardcast.operators.scaling import assemble_features
-from wardcast.session import run_concurrently
+from wardcast.session import fitting_slots, run_concurrently
 from wardcast.sources.versions import Version
 
 log = logging.getLogger(__name__)
@@ -88,36 +89,59 @@ class Scorer:
         return self.model.score(self.preparation.transform(df))
 
 
-def fit(
-    learner: Learner,
-    rows: DataFrame,
-    features: Sequence[str],
-    key: str,
-    training_set: ClassCounts | None = None,
-) -> RiskModel:
-    """Fit a model to prepared, labelled rows with a distinct ``key``.
+class TrainingRows:
+    """Prepared, labelled rows with a distinct ``key``, to which any number of models are fitted.
 
-    ``training_set`` holds the class counts of the whole training set, if ``rows`` are part of it.
+    The rows are checked, weighted and arranged once for each kind of learner, whatever its
+    settings. ``training_set`` holds the class counts of the whole training set, if ``rows`` are
+    only a part of it.
     """
-    inputs = learner.inputs(features)
-    counts = _checked_counts(rows, inputs)
-    examples = rows.select(
-        key,
-        "label",
-        learner.weights(counts, training_set or counts).alias("weight"),
-        array_to_vector(assemble_features(inputs)).alias(_VECTOR),
-    )
-    log.info("Fitting %s to %s", learner, counts)
-    arranged = learner.arrange(examples, key, counts.total)
-
-    def fit_member(index: int, member: Learner) -> ProbabilisticClassificationModel:
-        estimator = member.estimator(counts, len(inputs))
-        fitted = estimator.setParams(featuresCol=_VECTOR, weightCol="weight").fit(arranged)
-        fitted.setRawPredictionCol("").setPredictionCol("")
-        return fitted.setProbabilityCol(f"_probabilities_{index}")
-
-    fits = {index: partial(fit_member, index, each) for index, each in enumerate(learner.members())}
-    return RiskModel(list(run_concurrently(rows.sparkSession, fits).values()), inputs)
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        key: str,
+        training_set: ClassCounts | None = None,
+    ):
+        self._rows, self._features, self._key = rows, features, key
+        self._training_set = training_set
+        self._arranged: dict[type, tuple[DataFrame, ClassCounts]] = {}
+        self._lock = threading.Lock()
+
+    def fit(self, learner: Learner) -> RiskModel:
+        """Fit one model. Several threads may do so at once."""
+        spark, inputs = self._rows.sparkSession, learner.inputs(self._features)
+        with self._lock:
+            if type(learner) not in self._arranged:
+                self._arranged[type(learner)] = self._arrange(learner, inputs)
+        examples, counts = self._arranged[type(learner)]
+        log.info("Fitting %s to %s", learner, counts)
+
+        def fit_member(index: int, member: Learner) -> ProbabilisticClassificationModel:
+            estimator = member.estimator(counts, len(inputs))
+            with fitting_slots(spark):
+                fitted = estimator.setParams(featuresCol=_VECTOR, weightCol="weight").fit(examples)
+            fitted.setRawPredictionCol("").setPredictionCol("")
+            return fitted.setProbabilityCol(f"_probabilities_{index}")
+
+        fits = {n: partial(fit_member, n, member) for n, member in enumerate(learner.members())}
+        return RiskModel(list(run_concurrently(spark, fits).values()), inputs)
+
+    def _arrange(self, learner: Learner, inputs: Sequence[str]) -> tuple[DataFrame, ClassCounts]:
+        counts = _checked_counts(self._rows, inputs)
+        examples = self._rows.select(
+            self._key,
+            "label",
+            learner.weights(counts, self._training_set or counts).alias("weight"),
+            array_to_vector(assemble_features(inputs)).alias(_VECTOR),
+        )
+        return learner.arrange(examples, self._key, counts.total), counts
+
+
+def fit(learner: Learner, rows: DataFrame, features: Sequence[str], key: str) -> RiskModel:
+    """Fit a model to prepared, labelled rows with a distinct ``key``."""
+    return TrainingRows(rows, features, key).fit(learner)
 
 
 def score_with_all(models: Mapping[str, RiskModel], rows: DataFrame, key: str) -> DataFrame:

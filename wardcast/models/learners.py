@@ -23,6 +23,7 @@ from wardcast.operators.balance import ClassCounts, balanced_class_weights, posi
 from wardcast.operators.sampling import SEED
 from wardcast.operators.scaling import scaled_names
 from wardcast.scratch import checkpoint
+from wardcast.session import cluster_width
 
 # Enough split candidates for every distinct value of a clinical count; MLlib's default is 32.
 _MAX_BINS = 256
@@ -36,6 +37,9 @@ _SEED_STRIDE = 2**32
 # Every boosting task carries the trees since the last checkpoint, so they are kept few.
 _TREES_PER_CHECKPOINT = 5
 
+# A linear fit gains from a further task as long as each still has this many rows.
+_LEAST_LINEAR_ROWS = 25_000
+
 
 class Learner(ABC):
     """How to fit one kind of model. Subclass it to use any other MLlib classifier."""
@@ -112,8 +116,9 @@ class Logistic(Learner):
         return scaled_names(features)
 
     def arrange(self, rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-        """Nothing is sampled, so the rows need no order and no shuffle."""
-        return rows.coalesce(self.partitions(n_rows))
+        """Nothing is sampled, so the rows need no order and may spread over the whole cluster."""
+        useful = min(cluster_width(rows.sparkSession), n_rows // _LEAST_LINEAR_ROWS)
+        return rows.coalesce(max(useful, self.partitions(n_rows)))
 
 
 @dataclass(frozen=True)

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from wardcast.hospital import STAY, TOP_FEATURES
 from wardcast.models import inspection, validation
-from wardcast.models.fitting import Scorer, score_with_all
+from wardcast.models.fitting import Scorer, TrainingRows, score_with_all
 from wardcast.models.learners import Boosted, Forest, Learners, Logistic
 from wardcast.models.preparation import Preparation
 from wardcast.operators import roc, sampling, thresholds
+from wardcast.operators.balance import ClassCounts
 from wardcast.operators.classification import confusion_matrix
 from wardcast.operators.ordering import range_edges
 from wardcast.operators.sampling import FOLDS
 from wardcast.plans.features import ModelCohort, TrainingSet
 from wardcast.plans.training import fit_on_split
-from wardcast.scratch import materialize
-from wardcast.session import run_concurrently
+from wardcast.scratch import materialize, releases_scratch
+from wardcast.session import run_concurrently, small_table
 from wardcast.sources.versions import Version, publish
 
 log = logging.getLogger(__name__)
@@ -80,6 +81,7 @@ def choose_threshold(report: Version, scores: DataFrame) -> DataFrame:
     return sweep
 
 
+@releases_scratch
 def model_report(
     spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = Learners()
 ) -> DataFrame:
@@ -99,6 +101,7 @@ def cross_validate(
     return validate_models(ModelCohort.load(spark, data_dir).training_set(FOLDS), learners)
 
 
+@releases_scratch
 def tune_threshold(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: Boosted = Boosted()
 ) -> DataFrame:
@@ -119,12 +122,13 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """Every patient's linear risk score from a model, and a preparation, that never saw them."""
     cohort = ModelCohort.load(spark, data_dir)
+    folded = sampling.stratified_kfold(cohort.complete, STAY)
 
-    def prepare_and_fit(rows: DataFrame) -> Scorer:
+    def prepare_and_fit(fold: int) -> Scorer:
+        rows = folded.where(F.col("fold") != fold)
         preparation = Preparation.fit(rows, cohort.features, cohort.categorical)
         return Scorer.fit(learner, preparation, rows, STAY)
 
-    folded = sampling.stratified_kfold(cohort.complete, STAY)
     scores = validation.score_out_of_fold(folded, STAY, {learner.name: prepare_and_fit})
     return scores.select(STAY, "label", "fold", "score")
 
@@ -150,3 +154,36 @@ def tune_forest_depth(
     test_auc = F.lit(roc.roc_auc(scores).first().auc).cast("double")
     is_best = F.col("max_depth") == best_depth
     return summary.withColumns({"is_best": is_best, "test_auc": F.when(is_best, test_auc)})
+
+
+@releases_scratch
+def boosting_learning_curve(
+    spark: SparkSession, data_dir: str, learner: Boosted = Boosted()
+) -> DataFrame:
+    """The boosted model's training and validation loss by round, to see where it overfits.
+
+    The first training fold validates, and the others are fitted. Only the number of rounds with
+    the lowest validation loss meets the test set.
+    """
+    prepared = ModelCohort.load(spark, data_dir).training_set(FOLDS)
+    fitting, held_out = prepared.train.where("fold != 0"), prepared.train.where("fold = 0")
+    counts = ClassCounts.of(prepared.train)
+    model = TrainingRows(fitting, prepared.features, STAY, counts).fit(learner)
+    train_losses, validation_losses = (
+        inspection.staged_losses(model, rows, learner.weights(counts, counts))
+        for rows in (fitting, held_out)
+    )
+    best = 1 + min(range(len(train_losses)), key=lambda index: validation_losses[index] or 0)
+    tested = inspection.first_rounds(spark, model, best).score(prepared.test)
+    test_auc = roc.roc_auc(materialize(tested.select("label", "score"))).first().auc
+    sizes = (n_fit := fitting.count(), counts.total - n_fit)
+    rows = [
+        (rounds, *sizes, *losses, rounds == best, test_auc if rounds == best else None)
+        for rounds, losses in enumerate(zip(train_losses, validation_losses), start=1)
+    ]
+    return small_table(
+        spark,
+        rows,
+        "n_rounds int, n_fit bigint, n_validation bigint, train_loss double, "
+        "validation_loss double, is_best boolean, test_auc double",
+    )
