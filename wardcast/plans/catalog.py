@@ -8,6 +8,7 @@ from wardcast.plans import (
     features,
     ingest,
     selection,
+    sites,
     study,
     training,
 )
@@ -53,6 +54,7 @@ _JOBS = (
     features.class_weights,
     features.prepare_new_encounters,
     features.train_only_preparation,
+    features.smote_oversample,
     features.model_inputs,
     features.column_modes,
     features.coded_categories,
@@ -70,11 +72,15 @@ _JOBS = (
     selection.tune_threshold,
     selection.out_of_fold_scores,
     selection.tune_forest_depth,
+    selection.boosting_learning_curve,
+    sites.site_validation,
     evaluation.evaluation_report,
     evaluation.classification_metrics,
     evaluation.confusion_matrix,
     evaluation.roc_curve,
     evaluation.roc_auc,
+    evaluation.auc_difference_test,
+    evaluation.calibrate_scores,
     evaluation.fold_summary,
     evaluation.threshold_sweep,
     evaluation.best_threshold,

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.metrics import METRICS, apply_threshold, is_probability, predict_class
 from wardcast.hospital import PATIENT, STAY
+from wardcast.models.calibration import Calibration
 from wardcast.operators import classification, roc, thresholds
 from wardcast.operators.classification import CELLS, is_usable
 from wardcast.operators.joins import lookup_join
 from wardcast.operators.ordering import range_edges, sort_by
+from wardcast.operators.significance import auc_differences
 from wardcast.plans.features import new_stays
 from wardcast.scratch import materialize
 from wardcast.sources.tables import read_table
@@ -53,6 +55,19 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_auc(usable_scores(spark, data_dir), MODEL)
 
 
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether the gap in AUC on the stays both scored is more than chance."""
+    return auc_differences(usable_scores(spark, data_dir), STAY)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid score as a probability that matches the rates seen in the validation folds."""
+    score_log = read_table(spark, data_dir, "risk_scores")
+    calibration = Calibration.fit(score_log.where(is_usable() & F.col("fold").isNotNull()))
+    valid = score_log.where(is_probability(F.col("score")))
+    return calibration.transform(valid.select(STAY, "model", "fold", "label", "score"))
+
+
 def held_out_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, AUC and F1 of all models side by side, on the held-out stays alone."""
     held_out = usable_scores(spark, data_dir).where(F.col("fold").isNull())

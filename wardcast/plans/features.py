@@ -22,10 +22,11 @@ from wardcast.operators import balance, columns, encoding, missing, sampling, sc
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.dedup import first_per_key
 from wardcast.operators.encoding import CategoryEncoder
+from wardcast.operators.oversampling import smote
 from wardcast.operators.sampling import TEST, TRAIN
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans.cohort import build_cohort, clean_values, labelled_cohort
-from wardcast.scratch import materialize
+from wardcast.scratch import materialize, releases_scratch
 from wardcast.session import small_table
 from wardcast.sources.tables import read_table
 from wardcast.sources.versions import publish
@@ -249,6 +250,14 @@ def train_only_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(STAY, "label", "split", *cohort.categorical, *scaled_names(cohort.features))
 
 
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardised training rows, balanced by synthetic patients instead of class weights."""
+    prepared = ModelCohort.load(spark, data_dir).training_set()
+    vector = scaling.assemble_features(scaled_names(prepared.features)).alias("features")
+    return smote(prepared.train.select(STAY, "label", vector), STAY)
+
+
+@releases_scratch
 def prepare_new_encounters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
