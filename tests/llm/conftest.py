@@ -3,14 +3,13 @@
 import pytest
 
 from tests.llm import corpora
+from tests.support import settings
 
 
 @pytest.fixture(scope="package", autouse=True)
 def narrow_shuffles(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", before)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
 
 
 @pytest.fixture(scope="package")

@@ -38,7 +38,7 @@ def test_awkward_rows_even_if_fingerprints_collide(awkward_docs, fingerprint_bit
 
 
 def test_a_third_of_all_rows_can_be_one_group(spark):
-    docs = spark.range(0, 9000, 1, 4).selectExpr("id AS doc_id", "string(id * sign(id % 3)) AS text")
+    docs = spark.range(0, 9000, 1, 4).selectExpr("id doc_id", "string(id * sign(id % 3)) text")
     sizes = Counter(rows(find_copies(docs), "group_size", "kept"))
     assert sizes == {(1, True): 6000, (3000, True): 1, (3000, False): 2999}
 

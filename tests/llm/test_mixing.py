@@ -65,7 +65,8 @@ def test_the_mix_is_the_same_under_any_partitioning(spark):
 
 
 def test_sources_without_weight_give_nothing(spark):
-    weights = small_table(spark, [("a", 0.0), ("c", 0.5), ("z", 9.0)], "source string, weight double")
+    given = [("a", 0.0), ("c", 0.5), ("z", 9.0)]
+    weights = small_table(spark, given, "source string, weight double")
     docs = corpora.table(spark, UNEVEN)
     mixed = Counter(rows(Mixer(max_epochs=2).plan(docs, weights).apply(docs), "doc_id"))
     assert mixed == {(doc.doc_id,): 2 for doc in UNEVEN if doc.source == "c"}

@@ -43,9 +43,8 @@ def test_strict_spans_in_a_soup_of_fragments(spark, detector):
     chooser = random.Random(7)
     texts = ["".join(chooser.choices([*fragments, " ", "\n"], k=30)) for _ in range(400)]
     found = detector.find(corpora.numbered(spark, texts)).where("certain").select(*SPAN)
-    expected = [
-        (n, *span) for n, text in enumerate(texts) for span in brute_force.strict_personal_spans(text)
-    ]
+    strict = map(brute_force.strict_personal_spans, texts)
+    expected = [(n, *span) for n, spans in enumerate(strict) for span in spans]
     assert {kind for _, kind, *_ in expected} == {"email", "ip", "card", "phone"}
     assert_rows(found, expected)
 

@@ -26,7 +26,7 @@ class FragmentedSets:
     """Sets as rows of ``id``, ``fragment`` and the sorted ``tokens`` of that segment.
 
     A shingle that only one set has overlaps with nothing, so it is in no segment. ``onward``
-    counts the set's tokens from this segment to the end of the order, and ``size`` all its shingles.
+    counts the set's tokens in this and all later segments, and ``size`` all its shingles.
     """
 
     segments: DataFrame

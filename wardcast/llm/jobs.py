@@ -118,3 +118,20 @@ def _span_list(wanted: Column) -> Column:
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     entry = F.struct(rank, "start", F.concat_ws(":", "kind", "start", "end").alias("label"))
     return F.array_join(F.sort_array(F.collect_list(F.when(wanted, entry)))["label"], ",")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        identify_languages,
+        text_likelihoods,
+        near_copies,
+        benchmark_overlap,
+        document_licenses,
+        exact_copies,
+        without_boilerplate,
+        source_mix,
+        token_counts,
+        personal_data,
+    )
+}

@@ -45,7 +45,7 @@ class Mix:
         return self.documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The drawn rows in training order, with the columns of ``draws`` replacing any namesakes."""
+        """The drawn rows in training order. The columns of ``draws`` replace any namesakes."""
         added = [name for name in self.draws.columns if name != "doc_id"]
         distinct = docs.drop(*added).dropDuplicates(["doc_id"])
         return distinct.join(self.draws, "doc_id").orderBy("shard", "position")

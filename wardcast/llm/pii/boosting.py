@@ -18,7 +18,7 @@ _PENALTY = 1.0
 
 
 class Tally(NamedTuple):
-    """Distinct feature ``bits``, each with its ``total`` of candidates and its ``positive`` ones."""
+    """Distinct feature ``bits``, each with its ``total`` and its ``positive`` candidates."""
 
     bits: np.ndarray
     total: np.ndarray

@@ -33,7 +33,7 @@ class PiiDetector:
     def fit(
         cls, labelled: DataFrame, precision: float = 0.95, max_combinations: int = 100_000
     ) -> PiiDetector:
-        """Learn from ``doc_id``, ``text`` and its true ``spans`` of ``kind``, ``start`` and ``end``.
+        """Learn from ``doc_id``, ``text`` and its true ``spans`` (kind, start, end).
 
         A quarter of the documents is held out to calibrate the probabilities and to find each
         kind's threshold for the wanted ``precision``. Candidates are tallied by their features, and
@@ -99,7 +99,8 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     split = joined.withColumn("letters", F.when(F.col("spans").isNotNull(), F.split("text", "")))
 
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice("letters", start.cast("int") + 1, (end - start).cast("int")), "")
+        first, length = (start + 1).cast("int"), (end - start).cast("int")
+        return F.array_join(F.slice("letters", first, length), "")
 
     def up_to_tag(span: Column, number: Column) -> Column:
         resumed = F.coalesce(F.get("spans", number - 1)["end"], F.lit(0))
