@@ -54,10 +54,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order, writing each one's rows as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_scope(spark) as whole_run:
-        for number, (_, stage) in enumerate(STAGES, start=1):
-            with scratch_scope(spark) as one_stage:
-                owner = whole_run if number == len(STAGES) else one_stage
-                docs = owner.keep(stage(spark, docs, sf_dir))
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of the stages. Each one's input is released once its output is written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with scratch_scope(spark) as scope:
+        return scope.keep(last(spark, _after(earlier, spark, sf_dir), sf_dir))
