@@ -2,7 +2,9 @@
 
 import pytest
 
-from tests.support import assert_agrees_with_sql, physical_plan
+from tests.llm import corpora
+from tests.llm.corpora import Doc
+from tests.support import assert_agrees_with_sql, physical_plan, rows
 from wardcast.llm import jobs, sql
 from wardcast.llm.__main__ import main
 
@@ -33,6 +35,20 @@ def test_native_jobs_run_no_python_and_no_cross_join(spark, small_data, monkeypa
         assert not any(operator in plan for plan in plans)
 
 
+@pytest.fixture(scope="module")
+def null_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("nulls")
+    docs = corpora.table(spark, [Doc(doc_id, None, None, None) for doc_id in (1, 2, 3, None)])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.withColumnRenamed("doc_id", "item_id").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", jobs.JOBS)
+def test_a_table_of_nothing_but_nulls_gives_a_row_per_document(spark, null_data, name):
+    assert [row[0] for row in rows(jobs.JOBS[name](spark, null_data))] == [1, 2, 3]
+
+
 def test_a_job_runs_from_the_command_line(spark, small_data, tmp_path):
     main(["token_counts", "--data", small_data, "--save", f"{tmp_path}/counts"])
     assert spark.read.parquet(f"{tmp_path}/counts").where("n_tokens > n_words").count() > 0

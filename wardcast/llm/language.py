@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardcast.errors import TrainingDataError
 from wardcast.llm.arrays import GOLDEN, bounds_of, run_sums, text_slices
 from wardcast.llm.documents import identified, texts, without
-from wardcast.scratch import materialize, scratch_scope
+from wardcast.llm.matrices import CELLS, summed_matrix
 
 UNDETERMINED = "und"
 
@@ -92,35 +92,27 @@ class LanguageIdentifier:
         More than ``max_languages`` labels are refused, which bounds the matrix that is broadcast.
         """
         labelled = texts(docs, F.col(label).cast("string").alias("label")).dropna(subset="label")
+        found = labelled.select("label").distinct().take(max_languages + 1)
+        if len(found) > max_languages:
+            raise TrainingDataError(f"{label} has more than {max_languages} distinct values.")
+        languages = tuple(sorted(name for (name,) in found))
         # One more bucket counts the documents.
         width = hasher.buckets + 1
 
         def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = defaultdict(lambda: np.zeros(width, np.int64))
+            totals = defaultdict(lambda: np.zeros(width))
             for part in text_slices(batches):
                 for language in pc.unique(part["label"]):
                     own = part["text"].filter(pc.equal(part["label"], language))
-                    total = totals[language.as_py()]
+                    total = totals[languages.index(language.as_py())]
                     total[-1] += len(own)
                     for buckets, _ in hasher.sparse_rows(own):
-                        np.add.at(total, buckets, 1)
-            for language, total in totals.items():
+                        np.add.at(total, buckets, 1.0)
+            for number, total in totals.items():
                 seen = np.flatnonzero(total)
-                yield pa.record_batch(
-                    {"label": pa.repeat(language, len(seen)), "bucket": seen, "n": total[seen]}
-                )
+                yield pa.record_batch({"cell": number * width + seen, "n": total[seen]})
 
-        partial = labelled.mapInArrow(count_ngrams, "label string, bucket long, n long")
-        with scratch_scope(docs.sparkSession):
-            cells = materialize(partial.groupBy("label", "bucket").agg(F.sum("n").alias("n")))
-            found = cells.where(F.col("bucket") == hasher.buckets).take(max_languages + 1)
-            if len(found) > max_languages:
-                raise TrainingDataError(f"{label} has more than {max_languages} distinct values.")
-            table = cells.toArrow()
-        languages = tuple(sorted(row["label"] for row in found))
-        rows = pc.index_in(table["label"], pa.array(languages, table["label"].type)).to_numpy()
-        counts = np.zeros((len(languages), width))
-        counts[rows, table["bucket"].to_numpy()] = table["n"].to_numpy()
+        counts = summed_matrix(labelled.mapInArrow(count_ngrams, CELLS), (len(languages), width))
         return cls._from_counts(hasher, languages, counts[:, -1], counts[:, :-1], smoothing)
 
     @classmethod

@@ -21,6 +21,7 @@ from wardcast.llm.arrays import bounds_of, lists, run_sums, text_slices
 from wardcast.llm.documents import texts
 from wardcast.llm.hidden_markov import HiddenMarkovModel
 from wardcast.llm.lexicon import SLICE_BYTES, Lexicon, build_lexicon, count_words
+from wardcast.llm.matrices import CELLS, summed_matrix
 from wardcast.llm.words import Words
 from wardcast.scratch import materialize, scratch_scope
 
@@ -75,7 +76,7 @@ class LanguageModel:
             partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
             rare = partial.select("row", F.explode("rare_words").alias("word"))
             found = (
-                rare.join(self.vocabulary.hint("shuffle_hash"), "word")
+                rare.join(self.vocabulary, "word")
                 .groupBy("row")
                 .agg(
                     F.count("*").alias("n_found"),
@@ -152,10 +153,10 @@ def _encoded(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
     """One expectation step: every task sums its own counts, and an aggregation adds them up."""
     states, n_symbols = chain.emissions.shape
-    n_cells = states * (1 + states + n_symbols)
+    shape = (states, 1 + states + n_symbols)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n_cells)
+        total = np.zeros(math.prod(shape))
         for batch in batches:
             packed = batch["symbols"].to_pylist()
             bounds = bounds_of(np.array([len(own) // 2 for own in packed]))
@@ -164,8 +165,4 @@ def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarr
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "n": total[cells]})
 
-    partial = sequences.mapInArrow(count, "cell long, n double")
-    summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_cells)
-    counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return counts.reshape(states, -1)
+    return summed_matrix(sequences.mapInArrow(count, CELLS), shape)
