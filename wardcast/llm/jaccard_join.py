@@ -3,31 +3,32 @@
 1. Documents with equal sets form a class, which its smallest ``doc_id`` represents.
 2. A set with too many shingles of its own cannot be similar to any other and goes no further.
 3. The other sets are cut into fragments of the global shingle order (``fragments``).
-4. Sets are candidates if they share a prefix token and pass bounds on length and position.
+4. Sets are candidates if they share a prefix token and pass some bounds (``candidate_pairs``).
 5. Each fragment counts its part of a candidate's overlap, and the sum decides.
 
 For groups it is enough to test candidates that are not connected yet. Each token's sets are first
 tested against one central set, which joins a large family of near copies with one test per member.
-Whatever stays unconnected is then tested in full, so no link that matters is missed.
+Those left outside meet ever more partners, and in the end all, so no link that matters is missed.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.llm.candidate_pairs import CandidateSearch
 from wardcast.llm.components import connected_components
 from wardcast.llm.documents import only, texts, without
 from wardcast.llm.fragments import FragmentedSets
-from wardcast.llm.shingle_sets import SIGNATURE_WORDS, describe_sets, private_counts, shingle_sets
+from wardcast.llm.shingle_sets import describe_sets, private_counts, shingle_sets
 from wardcast.operators.joins import with_group_aggregates
 from wardcast.scratch import materialize, scratch_scope
 
-_POSTING = ("id", "size", "onward", "component")
+# Each step lets a set meet this many times as many partners as the step before.
+_WIDENING = 32
 
 # Private shingles are sought among this many times the share that rules a set out.
 _PROOF_MARGIN = 3
@@ -67,8 +68,8 @@ class JaccardJoin:
         """
         with scratch_scope(docs.sparkSession) as scope:
             members, sets, cut = self._prepare(docs)
-            postings = cut.prefixes(self._ratio).withColumn("component", F.col("id"))
-            candidates = self._tiled_candidates(self._unsettled(postings), sets)
+            postings = materialize(cut.prefixes(self._ratio).withColumn("component", F.col("id")))
+            candidates = self._search.in_tiles(self._search.unsettled(postings), sets, None)
             links = self._links(cut, candidates).select(
                 F.col("id").alias("class_id"),
                 F.col("other_id").alias("other_class_id"),
@@ -91,6 +92,10 @@ class JaccardJoin:
         """The threshold as a ratio of integers, so that no bound suffers from rounding."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    @property
+    def _search(self) -> CandidateSearch:
+        return CandidateSearch(self._ratio, self.tile)
+
     def _groups(self, docs: DataFrame) -> DataFrame:
         members, sets, cut = self._prepare(docs)
         components = self._components(sets, cut).withColumnRenamed("node", "class_id")
@@ -120,112 +125,33 @@ class JaccardJoin:
         hopeful = (
             members.where("doc_id = class_id AND n_shingles > 0")
             .join(private, "doc_id", "left")
-            .where(self._reaches(shareable, F.col("n_shingles")))
+            .where(self._search.reaches(shareable, F.col("n_shingles")))
         )
         sets = shingle_sets(only(rows, hopeful).dropDuplicates(["doc_id"]), self.width)
         sets = materialize(sets)
         return members, sets, FragmentedSets.of(sets, self.fragments)
 
     def _components(self, sets: DataFrame, cut: FragmentedSets) -> DataFrame:
-        postings = cut.prefixes(self._ratio).withColumn("component", F.col("id"))
-        components = postings.select(F.col("id").alias("node"), "component").limit(0)
-        earlier_meetings = math.inf
-        while True:
-            centred = materialize(self._with_centres(postings))
-            components = self._connect(components, cut, self._central_candidates(centred))
-            others = centred.where("id != other_id").select("token", "id", "size", "onward")
-            relabelled = others.join(components.withColumnRenamed("node", "id"), "id", "left")
-            relabelled = relabelled.withColumn("component", F.coalesce("component", "id"))
-            unsettled = self._unsettled(materialize(relabelled))
-            n_postings, meetings = unsettled.agg(F.count("*"), F.sum("n_outside")).first()
-            if not n_postings:
-                return components
-            # Go on with new centres while the full test is costly and a round cuts it by a third.
-            if meetings <= self.tile * n_postings or 3 * meetings > 2 * earlier_meetings:
-                return self._connect(components, cut, self._tiled_candidates(unsettled, sets))
-            postings, earlier_meetings = unsettled.select("token", *_POSTING), meetings
-
-    def _connect(self, known: DataFrame, cut: FragmentedSets, candidates: DataFrame) -> DataFrame:
-        links = materialize(self._links(cut, candidates).select("id", "other_id"))
-        return known if links.isEmpty() else connected_components(known.union(links))
+        postings = cut.prefixes(self._ratio)
+        links = self._links(cut, self._search.with_centres(postings))
+        components = connected_components(links.select("id", "other_id"))
+        n_postings, partners = postings.count(), 1
+        while partners is not None:
+            labelled = postings.join(components.withColumnRenamed("node", "id"), "id", "left")
+            labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+            unsettled = self._search.unsettled(materialize(labelled))
+            (meetings,) = unsettled.agg(F.sum(F.col("n_outside").cast("double"))).first()
+            if not meetings:
+                break
+            partners *= _WIDENING
+            # All meet as soon as that costs no more than this step could.
+            if meetings <= partners * n_postings:
+                partners = None
+            links = self._links(cut, self._search.in_tiles(unsettled, sets, partners))
+            components = connected_components(components.union(links.select("id", "other_id")))
+            postings = unsettled.select(postings.columns)
+        return components
 
     def _links(self, cut: FragmentedSets, candidates: DataFrame) -> DataFrame:
         measured = cut.overlaps(candidates.select("id", "other_id").distinct())
-        return measured.where(self._reaches(F.col("overlap"), F.col("union")))
-
-    def _with_centres(self, postings: DataFrame) -> DataFrame:
-        """Put beside each posting that of its token's set with the fewest rarer shingles."""
-        centrality = F.struct((-F.col("onward") / F.col("size")).alias("rank"), *_POSTING)
-        centred = with_group_aggregates(postings, ["token"], "id", centre=F.min(centrality))
-        centre = [F.col("centre")[name].alias(f"other_{name}") for name in _POSTING]
-        return centred.select("token", *_POSTING, *centre)
-
-    def _central_candidates(self, centred: DataFrame) -> DataFrame:
-        return centred.where((F.col("component") != F.col("other_component")) & self._within_reach)
-
-    def _unsettled(self, postings: DataFrame) -> DataFrame:
-        """The postings that may still link two components.
-
-        Adds how many of them the token has (``n_sets``), the ``main`` component among these and
-        how many lie outside it (``n_outside``).
-        """
-        mixed = postings.groupBy("token").agg(
-            (F.min("component") != F.max("component")).alias("is_mixed"),
-            F.min("size").alias("other_size"),
-            F.max("onward").alias("other_onward"),
-        )
-        best_case = materialize(mixed.where("is_mixed"))
-        hopeful = postings.join(best_case, "token").where(self._within_reach)
-        hopeful = materialize(hopeful.select("token", *_POSTING))
-        shares = hopeful.groupBy("token", "component").count().groupBy("token")
-        tokens = shares.agg(
-            F.sum("count").alias("n_sets"),
-            F.max(F.struct("count", "component"))["component"].alias("main"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
-        )
-        return hopeful.join(materialize(tokens.where(F.col("n_outside") > 0)), "token")
-
-    def _tiled_candidates(self, unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-        """Let the sets outside a token's main component meet all its sets, tile by tile.
-
-        Only pairs that pass the bounds on length, position and signature leave a tile.
-        """
-        signed = unsettled.join(sets.select("id", "signature"), "id")
-        outside = signed.where(F.col("component") != F.col("main"))
-        own = self._tiled(outside, dealt=("row", "n_outside"), copied=("column", "n_sets"))
-        other = self._tiled(signed, dealt=("column", "n_sets"), copied=("row", "n_outside"))
-        other = other.select(
-            "token",
-            "row",
-            "column",
-            *(F.col(name).alias(f"other_{name}") for name in (*_POSTING, "signature")),
-        )
-        is_new = (F.col("other_component") == F.col("main")) | (
-            F.col("other_component") < F.col("component")
-        )
-        differing = sum(
-            F.bit_count(F.col("signature")[word].bitwiseXOR(F.col("other_signature")[word]))
-            for word in range(SIGNATURE_WORDS)
-        )
-        both = F.col("size") + F.col("other_size")
-        is_alike = self._reaches(both - differing, both + differing)
-        meetings = own.join(other, ["token", "row", "column"])
-        return meetings.where(is_new & self._within_reach & is_alike).select(
-            F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
-        )
-
-    def _tiled(self, rows: DataFrame, dealt: tuple[str, str], copied: tuple[str, str]) -> DataFrame:
-        """Deal the rows along one axis of their token's tiles and copy them along the other."""
-        (own_axis, own_count), (other_axis, other_count) = dealt, copied
-        own_tiles, other_tiles = (F.ceil(F.col(n) / self.tile) for n in (own_count, other_count))
-        placed = rows.withColumn(own_axis, F.pmod(F.xxhash64("id"), own_tiles))
-        return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), other_tiles - 1)))
-
-    @property
-    def _within_reach(self) -> Column:
-        """Whether two sets can be similar if this token is the first that they share."""
-        most = F.least("onward", "other_onward")
-        return self._reaches(most, F.col("size") + F.col("other_size") - most)
-
-    def _reaches(self, overlap: Column, union: Column) -> Column:
-        return overlap * self._ratio.denominator >= union * self._ratio.numerator
+        return measured.where(self._search.reaches(F.col("overlap"), F.col("union")))
