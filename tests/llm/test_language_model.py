@@ -11,7 +11,7 @@ import pytest
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import Doc, prose
 from tests.support import assert_rows, rows
-from wardcast.llm import jobs
+from wardcast.llm import hidden_markov, jobs
 from wardcast.llm.hidden_markov import HiddenMarkovModel
 from wardcast.llm.language_model import LanguageModel
 
@@ -28,18 +28,24 @@ def chain():
     )
 
 
+@pytest.fixture(params=[1, 2, 3, 100])
+def any_piece_size(request, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_LONGEST_UNCUT", request.param)
+    monkeypatch.setattr(hidden_markov, "_PIECE_SYMBOLS", request.param)
+
+
 def paths(chain, sequence):
     for path in map(list, product(range(len(chain.start)), repeat=len(sequence))):
         steps, emitted = chain.transitions[path[:-1], path[1:]], chain.emissions[path, sequence]
         yield path, chain.start[path[0]] * steps.prod() * emitted.prod()
 
 
-def test_likelihoods_sum_over_all_paths(chain):
+def test_likelihoods_sum_over_all_paths(chain, any_piece_size):
     expected = [math.log10(sum(chance for _, chance in paths(chain, own))) for own in SEQUENCES]
     assert chain.log10_likelihoods(SYMBOLS, BOUNDS) == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_all_paths(chain):
+def test_expected_counts_weigh_all_paths(chain, any_piece_size):
     starts, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((3, 4))
     for sequence in SEQUENCES:
         total = sum(chance for _, chance in paths(chain, sequence))
@@ -53,8 +59,8 @@ def test_expected_counts_weigh_all_paths(chain):
 
 def test_a_long_sequence_does_not_underflow():
     coin = HiddenMarkovModel(np.full(2, 0.5), np.full((2, 2), 0.5), np.full((2, 10), 0.1))
-    symbols = np.zeros(5000, np.uint16)
-    assert coin.log10_likelihoods(symbols, np.array([0, 5000])) == pytest.approx([-5000])
+    symbols = np.zeros(10**6, np.uint16)
+    assert coin.log10_likelihoods(symbols, np.array([0, 10**6])) == pytest.approx([-(10**6)])
 
 
 def test_the_job_counts_exactly_and_beats_word_counts_on_held_out_text(spark, medium_data):

@@ -1,6 +1,8 @@
 """Scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989).
 
 Many sequences advance in lockstep, so one time step is a few matrix operations for all of them.
+A long sequence is cut into pieces that advance side by side. Nothing is approximated by that: each
+piece is first reduced to one matrix, and those tell every piece exactly what surrounds it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import numpy as np
 from wardcast.llm.arrays import bounds_of, portions, ranges, run_sums
 
 _LOCKSTEP_SYMBOLS = 1 << 18
+_LONGEST_UNCUT = 2048
+_PIECE_SYMBOLS = 256
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,20 @@ class _Lockstep:
     bounds: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Pieces:
+    """Sequences cut at ``bounds``; sequence ``i`` has the pieces ``owned[i]`` to ``owned[i + 1]``.
+
+    For each piece, ``entries`` has the probabilities of its first state given all earlier symbols.
+    ``futures`` is proportional to the probability of all later symbols given the state after it.
+    """
+
+    bounds: np.ndarray
+    owned: np.ndarray
+    entries: np.ndarray
+    futures: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """The probabilities of first states, of steps between states, and of symbols in each state."""
@@ -47,41 +65,39 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each non-empty sequence's probability, summed over all paths through the states."""
-        result = np.empty(len(bounds) - 1)
-        for group in _locksteps(symbols, bounds):
-            _, scales = self._forward(group)
+        pieces = self._cut(symbols, bounds)
+        result = np.empty(len(pieces.entries))
+        for group in _locksteps(symbols, pieces.bounds):
+            _, scales = self._forward(group, pieces.entries[group.rows].T)
             result[group.rows] = run_sums(np.log10(scales)[group.places], group.bounds)
-        return result
+        return run_sums(result, pieces.owned)
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row for each state: how often it starts, moves to each state and emits each symbol."""
         starts, moves, emitted = map(np.zeros_like, (self.start, self.transitions, self.emissions))
-        for group in _locksteps(symbols, bounds):
-            beliefs, scales = self._forward(group)
-            ahead = np.ones((len(starts), 0))
-            for step in reversed(group.steps):
-                backward = self.transitions @ ahead
-                continuing = beliefs[:, step.start : step.start + ahead.shape[1]]
-                moves += continuing @ ahead.T
-                continuing *= backward
-                ahead = self.emissions.take(group.symbols[step], axis=1)
-                ahead /= scales[step]
-                ahead[:, : backward.shape[1]] *= backward
-            starts += beliefs[:, group.steps[0]].sum(axis=1)
+        pieces = self._cut(symbols, bounds)
+        for group in _locksteps(symbols, pieces.bounds):
+            beliefs, scales = self._forward(group, pieces.entries[group.rows].T)
+            last = beliefs[:, group.places[group.bounds[1:] - 1]]
+            ahead = pieces.futures[group.rows].T
+            ahead /= (last * (self.transitions @ ahead)).sum(axis=0)
+            moves += (last * ~np.isin(group.rows + 1, pieces.owned)) @ ahead.T
+            moves += self._backward(group, beliefs, scales, self.transitions @ ahead)
+            starts += beliefs[:, group.steps[0]] @ np.isin(group.rows, pieces.owned)
             emitted += [np.bincount(group.symbols, own, emitted.shape[1]) for own in beliefs]
         return np.column_stack([starts, moves * self.transitions, emitted])
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, symbol_prior: np.ndarray) -> HiddenMarkovModel:
-        """The model that best explains ``expected_counts``, smoothed so that nothing is ruled out."""
+        """The model that best explains ``expected_counts``, smoothed to rule nothing out."""
         starts, moves, emitted = np.split(counts, [1, 1 + len(counts)], axis=1)
         return cls(*map(_normalised, (starts[:, 0] + 1, moves + 1, emitted + symbol_prior)))
 
-    def _forward(self, group: _Lockstep) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, group: _Lockstep, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state probabilities given the symbols so far, and each symbol's own probability."""
         beliefs = self.emissions.take(group.symbols, axis=1)
         scales = np.empty(len(group.symbols))
-        predicted, onward = self.start[:, None], self.transitions.T.copy()
+        onward = self.transitions.T.copy()
         for step in group.steps:
             current = beliefs[:, step]
             current *= predicted[:, : current.shape[1]]
@@ -89,6 +105,52 @@ class HiddenMarkovModel:
             predicted = onward @ current
         return beliefs, scales
 
+    def _backward(
+        self, group: _Lockstep, beliefs: np.ndarray, scales: np.ndarray, hindsight: np.ndarray
+    ) -> np.ndarray:
+        """Turn ``beliefs`` into state probabilities given all symbols.
+
+        ``hindsight`` has the scaled backward values at each piece's last symbol. Returns the
+        expected moves inside the pieces, still to be multiplied by the transitions.
+        """
+        moves, ahead = np.zeros_like(self.transitions), hindsight[:, :0]
+        for step in reversed(group.steps):
+            current, n_continuing = beliefs[:, step], ahead.shape[1]
+            moves += current[:, :n_continuing] @ ahead.T
+            hindsight[:, :n_continuing] = self.transitions @ ahead
+            own = hindsight[:, : current.shape[1]]
+            current *= own
+            ahead = self.emissions.take(group.symbols[step], axis=1)
+            ahead *= own / scales[step]
+        return moves
+
+    def _cut(self, symbols: np.ndarray, bounds: np.ndarray) -> _Pieces:
+        lengths = np.diff(bounds)
+        n_pieces = np.where(lengths > _LONGEST_UNCUT, -(-lengths // _PIECE_SYMBOLS), 1)
+        cuts = np.append(ranges(bounds[:-1], n_pieces, _PIECE_SYMBOLS), bounds[-1])
+        owned = bounds_of(n_pieces)
+        entries = np.tile(self.start, (owned[-1], 1))
+        futures = np.ones_like(entries)
+        of_long = np.flatnonzero(np.repeat(n_pieces > 1, n_pieces))
+        transfers = dict(zip(of_long, self._transfers(symbols, cuts[of_long], cuts[of_long + 1])))
+        followers = np.setdiff1d(of_long, owned)
+        for piece in followers:
+            entries[piece] = _normalised(entries[piece - 1] @ transfers[piece - 1])
+        for piece in followers[::-1]:
+            futures[piece - 1] = _normalised(transfers[piece] @ futures[piece])
+        return _Pieces(cuts, owned, entries, futures)
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Up to a factor, each piece's probability by its first state and the state after it."""
+        states = len(self.start)
+        products = np.repeat(np.eye(states)[:, :, None], len(starts), axis=2)
+        for offset in range((ends - starts).max(initial=0)):
+            # Past the end of a sequence the chain runs on unobserved, which changes no probability.
+            emitted = self.emissions.take(symbols.take(starts + offset, mode="clip"), axis=1)
+            products *= np.where(starts + offset < ends, emitted, 1) / products.sum(axis=(0, 1))
+            products = self.transitions.T @ products
+        return products.transpose(2, 0, 1)
+
 
 def _locksteps(symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Lockstep]:
     """Group sequences of similar length, a bounded number of symbols at a time."""
