@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import bounds_of, lists, ranges, text_slices
 from wardcast.llm.bloom import broadcast_filter, passing
-from wardcast.llm.documents import texts, without
+from wardcast.llm.documents import map_texts, texts, without
 from wardcast.llm.spans import merge_overlaps
 from wardcast.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes
 from wardcast.scratch import materialize, scratch_scope
@@ -128,7 +128,8 @@ class Decontaminator:
                         }
                     )
 
-        return rows.mapInArrow(
+        return map_texts(
+            rows,
             sight,
             "doc_id long, n_words long, shingle long, position long, n_before long, "
             "around array<binary>",
@@ -171,7 +172,7 @@ def _prefix_tokens(windows: DataFrame, rows: DataFrame, widths: Sequence[int]) -
                 distinct, counts = np.unique(shingles, return_counts=True)
                 yield pa.record_batch({"shingle": distinct, "n": counts})
 
-    partial = rows.select("text").mapInArrow(count, "shingle long, n long")
+    partial = map_texts(rows.select("text"), count, "shingle long, n long")
     frequencies = materialize(partial.groupBy("shingle").agg(F.sum("n").alias("n")))
     ranked = members.join(frequencies, "shingle", "left").fillna(0, ["n"])
     rarest = ranked.groupBy("words").agg(F.min(F.struct("n", "shingle", "offset")).alias("token"))

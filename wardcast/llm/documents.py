@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.joins import broadcast_if_small
 from wardcast.scratch import materialize
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``."""
@@ -23,6 +27,17 @@ def texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     )
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of 8 MB, unless the session names a batch size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, where Spark cannot spill them.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document falls in the given one of ``folds`` folds, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

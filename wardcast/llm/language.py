@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardcast.errors import TrainingDataError
 from wardcast.llm.arrays import GOLDEN, bounds_of, run_sums, text_slices
-from wardcast.llm.documents import identified, texts, without
+from wardcast.llm.documents import identified, map_texts, texts, without
 from wardcast.llm.matrices import CELLS, summed_matrix
 
 UNDETERMINED = "und"
@@ -112,7 +112,7 @@ class LanguageIdentifier:
                 seen = np.flatnonzero(total)
                 yield pa.record_batch({"cell": number * width + seen, "n": total[seen]})
 
-        counts = summed_matrix(labelled.mapInArrow(count_ngrams, CELLS), (len(languages), width))
+        counts = summed_matrix(map_texts(labelled, count_ngrams, CELLS), (len(languages), width))
         return cls._from_counts(hasher, languages, counts[:, -1], counts[:, :-1], smoothing)
 
     @classmethod
@@ -162,7 +162,7 @@ class LanguageIdentifier:
                 )
 
         marked = rows.withColumn("has_letter", _has_letter())
-        return marked.mapInArrow(classify, "doc_id long, lang_pred string, score double")
+        return map_texts(marked, classify, "doc_id long, lang_pred string, score double")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65) -> DataFrame:
         """The rows, unchanged, whose language is determined with at least ``min_score``.

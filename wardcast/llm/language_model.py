@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import bounds_of, lists, run_sums, text_slices
-from wardcast.llm.documents import texts
+from wardcast.llm.documents import map_texts, texts
 from wardcast.llm.hidden_markov import HiddenMarkovModel
 from wardcast.llm.lexicon import SLICE_BYTES, Lexicon, build_lexicon, count_words
 from wardcast.llm.matrices import CELLS, summed_matrix
@@ -129,7 +129,8 @@ class LanguageModel:
                     }
                 )
 
-        return rows.mapInArrow(
+        return map_texts(
+            rows,
             score,
             "doc_id long, n_tokens long, n_known long, score_if_unknown double, gain double, "
             "rare_words array<binary>",
@@ -147,7 +148,7 @@ def _encoded(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
             packed = [own.tobytes() for own in np.split(symbols, bounds[1:-1])]
             yield pa.record_batch({"symbols": packed})
 
-    return rows.select("text").mapInArrow(encode, "symbols binary")
+    return map_texts(rows.select("text"), encode, "symbols binary")
 
 
 def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:

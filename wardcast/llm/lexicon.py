@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import scramble, text_slices
+from wardcast.llm.documents import map_texts
 from wardcast.llm.words import Words
 
 # Hash tables are built anew for every slice of text, so slices are large.
@@ -67,7 +68,7 @@ def count_words(rows: DataFrame) -> DataFrame:
             words, counts = pc.value_counts(Words.of(part["text"]).spellings()).flatten()
             yield pa.record_batch({"word": words, "ending": _endings(words), "n": counts})
 
-    partial = rows.select("text").mapInArrow(count, "word binary, ending int, n long")
+    partial = map_texts(rows.select("text"), count, "word binary, ending int, n long")
     return partial.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import text_slices
-from wardcast.llm.documents import identified, texts
+from wardcast.llm.documents import identified, map_texts, texts
 from wardcast.llm.splitting_tree import deal_blocks
 from wardcast.llm.words import Words
 from wardcast.operators.joins import lookup_join
@@ -161,6 +161,6 @@ def _sizes(docs: DataFrame) -> DataFrame:
             yield part.drop_columns("text").append_column("size", sizes)
 
     rows = texts(docs, _source_key())
-    measured = rows.mapInArrow(measure, "doc_id long, source_key string, size long")
+    measured = map_texts(rows, measure, "doc_id long, source_key string, size long")
     once = measured.groupBy("doc_id").agg(F.max(F.struct("source_key", "size")).alias("row"))
     return once.select("doc_id", "row.*")

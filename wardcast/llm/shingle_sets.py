@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import flat, lists, parcels, run_starts, scramble, sum_by_key, text_slices
+from wardcast.llm.documents import map_texts
 from wardcast.llm.words import Words
 from wardcast.session import cluster_width
 
@@ -39,7 +40,7 @@ def describe_sets(rows: DataFrame, width: int) -> DataFrame:
                 {"doc_id": part["doc_id"], "size": np.diff(bounds), "digest": digests}
             )
 
-    return rows.mapInArrow(describe, "doc_id long, size long, digest binary")
+    return map_texts(rows, describe, "doc_id long, size long, digest binary")
 
 
 def shingle_sets(rows: DataFrame, width: int) -> DataFrame:
@@ -66,7 +67,8 @@ def shingle_sets(rows: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    return rows.mapInArrow(build, "id long, size long, shingles array<long>, signature array<long>")
+    schema = "id long, size long, shingles array<long>, signature array<long>"
+    return map_texts(rows, build, schema)
 
 
 def private_counts(rows: DataFrame, width: int, share: Fraction, total_size: int) -> DataFrame:
@@ -104,7 +106,7 @@ def private_counts(rows: DataFrame, width: int, share: Fraction, total_size: int
         return pa.table({"doc_id": owners, "private": counts})
 
     return (
-        rows.mapInArrow(send_shingles, "bucket long, hashes array<int>, owners array<long>")
+        map_texts(rows, send_shingles, "bucket long, hashes array<int>, owners array<long>")
         .groupBy("bucket")
         .applyInArrow(count_private, "bucket long, owners array<long>, counts array<int>")
         .groupBy("bucket")

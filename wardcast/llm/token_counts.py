@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from wardcast.llm.arrays import run_sums, text_slices
-from wardcast.llm.documents import texts
+from wardcast.llm.documents import map_texts, texts
 from wardcast.llm.words import Words
 
 # The automaton goes to every task, so its size is checked. Common vocabularies need a tenth.
@@ -139,4 +139,5 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
                 }
             )
 
-    return texts(docs).mapInArrow(count, "doc_id long, n_words long, n_tokens long, n_unknown long")
+    schema = "doc_id long, n_words long, n_tokens long, n_unknown long"
+    return map_texts(texts(docs), count, schema)
