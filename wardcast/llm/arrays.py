@@ -95,4 +95,4 @@ def parcels(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     starts = run_starts(narrow[order])
     bounds = np.append(starts, len(order))
     packed = {name: lists(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({"bucket": narrow[order[starts]].astype(np.int64), **packed})
+    return pa.record_batch({"bucket": narrow[order[starts]].astype(np.int32), **packed})

@@ -1,4 +1,4 @@
-"""The columns that operators read from a corpus, and ways to apply their verdicts to it."""
+"""The columns that operators read from a corpus, and ways to apply their decisions to it."""
 
 from __future__ import annotations
 

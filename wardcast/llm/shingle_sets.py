@@ -11,8 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from wardcast.llm.arrays import flat, lists, parcels, run_starts, scramble, sum_by_key, text_slices
 from wardcast.llm.documents import map_texts
@@ -80,7 +79,8 @@ def private_counts(rows: DataFrame, width: int, share: Fraction, total_size: int
     """
     highest = np.uint64(min(share, 1) * (2**64 - 1) // 1)
     needed = int(total_size * min(share, 1)) // _BUCKET_SHINGLES
-    buckets = np.uint64(max(_LEAST_BUCKETS, cluster_width(rows.sparkSession), needed))
+    tasks = cluster_width(rows.sparkSession)
+    buckets = np.uint64(max(_LEAST_BUCKETS, tasks, needed))
 
     def send_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, _PARCEL_TEXT_BYTES):
@@ -105,13 +105,15 @@ def private_counts(rows: DataFrame, width: int, share: Fraction, total_size: int
         owners, counts = sum_by_key(flat(bucket["owners"]), flat(bucket["counts"]))
         return pa.table({"doc_id": owners, "private": counts})
 
-    return (
-        map_texts(rows, send_shingles, "bucket long, hashes array<int>, owners array<long>")
-        .groupBy("bucket")
-        .applyInArrow(count_private, "bucket long, owners array<long>, counts array<int>")
-        .groupBy("bucket")
-        .applyInArrow(add_up, "doc_id long, private long")
+    def by_bucket(sent: DataFrame) -> GroupedData:
+        # Buckets are few and equally large, so dealing them in turn is more even than hashing them.
+        return sent.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    hashes = map_texts(rows, send_shingles, "bucket int, hashes array<int>, owners array<long>")
+    counts = by_bucket(hashes).applyInArrow(
+        count_private, "bucket int, owners array<long>, counts array<int>"
     )
+    return by_bucket(counts).applyInArrow(add_up, "doc_id long, private long")
 
 
 def _owned_shingles(
