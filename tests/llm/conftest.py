@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm import corpora
 from tests.support import settings
+from wardcast.operators import joins
 
 
 @pytest.fixture(scope="package", autouse=True)
@@ -12,6 +13,14 @@ def narrow_shuffles(spark):
         yield
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Take the paths of a large corpus, on which no list of ids can be broadcast."""
+    monkeypatch.setattr(joins, "_measured_bytes", lambda table: joins.BROADCAST_BYTES + 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="package")
 def awkward_docs(spark):
     return corpora.with_clashing_columns(corpora.table(spark, corpora.AWKWARD))

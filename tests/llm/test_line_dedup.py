@@ -38,7 +38,7 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
     assert_rows(rough.clean(corpora.table(spark, docs)), cleaned(docs, 100))
 
 
-def test_sites_count_and_not_pages(spark):
+def test_sites_count_and_not_pages(spark, nothing_is_small):
     docs = [Doc(n, f"our footer\n\n page {n}\n \tshare this\r\n") for n in range(30)]
     docs += [Doc(30, "share this\n" * 20_000, source=""), Doc(31, "our footer", source=None)]
     expected = list(cleaned(docs, 2))

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import Doc, edited, prose
-from tests.support import rows
+from tests.support import rows, scratch_folders
 from wardcast.scratch import materialize
 from wardcast.session import small_table
 
@@ -20,7 +20,7 @@ def folder(spark, tmp_path_factory):
     return str(location)
 
 
-def test_planted_cases_go_and_clean_documents_stay(spark, folder):
+def test_planted_cases_go_and_clean_documents_stay(spark, folder, nothing_is_small):
     clean = [Doc(n, prose(n, 120, lang), lang) for n, lang in enumerate(["en", "de"] * 10, 100)]
     planted = [
         Doc(1, "404 404"),
@@ -29,7 +29,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, folder):
         Doc(201, f"{prose(201, 100)} {ITEM}"),
     ]
     corpora.table(spark, clean + planted).write.parquet(f"{folder}/documents.parquet")
+    before = scratch_folders(spark)
     assert rows(corpus_pipeline.run(spark, folder), *Doc._fields) == clean
+    assert len(scratch_folders(spark) - before) == 1
 
 
 def test_each_stage_takes_awkward_rows(spark, folder, awkward_docs):
