@@ -1,9 +1,11 @@
 """The corpora that the tests of the text operators share."""
 
+import re
+
 import pytest
 
 from tests.llm import corpora
-from tests.support import settings
+from tests.support import physical_plan, settings
 from wardcast.operators import joins
 
 
@@ -21,6 +23,30 @@ def nothing_is_small(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def shuffle_joins(spark, nothing_is_small, monkeypatch):
+    """Each join behind a stored table, as its first key and whether a hot partition was split."""
+    found, frame = [], type(spark.range(0))
+    write = frame.write.fget
+
+    def watched(df):
+        df.collect()
+        final_plan = physical_plan(df).split("== Initial Plan ==")[0]
+        for split, key in re.findall(r"Join(\(skew=true\))? \[(\w+)#", final_plan):
+            found.append((key, bool(split)))
+        return write(df)
+
+    monkeypatch.setattr(frame, "write", property(watched))
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_partitions):
+        yield found
+
+
 @pytest.fixture(scope="package")
 def awkward_docs(spark):
     return corpora.with_clashing_columns(corpora.table(spark, corpora.AWKWARD))

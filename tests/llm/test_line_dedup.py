@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from tests.llm import corpora
 from tests.llm.corpora import Doc
-from tests.support import assert_rows
+from tests.support import assert_rows, rows
 from wardcast.llm import jobs
 from wardcast.llm.line_dedup import BoilerplateRemover
 
@@ -46,6 +46,13 @@ def test_sites_count_and_not_pages(spark, nothing_is_small):
     assert_rows(BoilerplateRemover(min_sites=2).clean(corpora.table(spark, docs)), expected)
 
 
+def test_a_line_on_every_site_is_split_between_tasks(spark, shuffle_joins):
+    text = r"concat(repeat('accept cookies\n', 8), 'page ', id div 2) text"
+    docs = spark.range(0, 4000, 1, 4).selectExpr("id doc_id", text, "string(id) source")
+    assert set(rows(BoilerplateRemover(min_sites=3).clean(docs), "n_removed")) == {(8,)}
+    assert [was_split for key, was_split in shuffle_joins if key == "line_hash"] == [True, True]
+
+
 def test_awkward_rows(awkward_docs):
     assert_rows(BoilerplateRemover(min_sites=1).clean(awkward_docs), cleaned(corpora.AWKWARD, 1))
 

@@ -78,7 +78,8 @@ class BoilerplateRemover:
         wide = materialize(spread.where(F.col("estimate") >= self.min_sites - margin))
         is_certain = F.col("estimate") > self.min_sites + margin
         doubtful = broadcast_if_small(wide.where(~is_certain).select("line_hash"))
-        recounted = sited.join(doubtful, "line_hash", "left_semi").groupBy("line_hash")
-        recounted = recounted.agg(F.count_distinct("site").alias("n_sites"))
+        # Stored, because a frequent line's join is split only if nothing reuses its partitioning.
+        seen = materialize(sited.select("line_hash", "site").join(doubtful, "line_hash", "semi"))
+        recounted = seen.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
         confirmed = recounted.where(F.col("n_sites") >= self.min_sites).select("line_hash")
         return wide.where(is_certain).select("line_hash").union(confirmed)
