@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import Doc, prose
-from tests.support import rows
+from tests.support import physical_plan, rows
 from wardcast.errors import TrainingDataError
 from wardcast.llm import jobs
 from wardcast.llm.language import LanguageIdentifier, NgramHasher
@@ -70,6 +70,11 @@ def test_an_unknown_script_is_rejected(spark, model):
     assert rows(model.keep_identified(docs), "doc_id") == [(0,)]
 
 
+def test_filtering_scores_once_and_shuffles_nothing(model, awkward_docs, nothing_is_small):
+    plan = physical_plan(model.keep_identified(awkward_docs))
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("classify(") == 1
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = corpora.table(spark, [Doc(1, "same", "zu"), Doc(2, "same", "af")])
     assert rows(LanguageIdentifier.fit(docs).predict(docs)) == [(1, "af", 0.5), (2, "af", 0.5)]

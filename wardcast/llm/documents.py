@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.operators.joins import broadcast_if_small
@@ -20,21 +20,27 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     """``doc_id`` and ``text``, neither of them null, followed by any further columns asked for."""
-    return identified(docs).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        *more,
-    )
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return identified(docs).select(doc_id, text_or_empty().alias("text"), *more)
 
 
-def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` in batches of 8 MB, unless the session names a batch size of its own.
+def text_or_empty() -> Column:
+    """The ``text`` of a row, with null as empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of 8 MB, unless the session names a batch size of its own.
 
     A task holds several copies of a batch outside the JVM's heap, where Spark cannot spill them.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` in limited batches."""
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training shuffles only counts, at most one per language, bucket and task. The fitted matrix has a
-fixed width and a checked number of rows, and scoring with it needs no shuffle at all.
+fixed width and a checked number of rows, and scoring or filtering with it needs no shuffle at all.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.errors import TrainingDataError
 from wardcast.llm.arrays import GOLDEN, bounds_of, run_sums, text_slices
-from wardcast.llm.documents import identified, map_texts, texts, without
+from wardcast.llm.documents import identified, limit_batches, map_texts, text_or_empty, texts
 from wardcast.llm.matrices import CELLS, summed_matrix
 
 UNDETERMINED = "und"
@@ -137,32 +137,8 @@ class LanguageIdentifier:
         Only the text is looked at. A tie goes to the language that sorts first. A text that is
         null or has no letter is 'und' with score 0, as is every text if nothing was learned.
         """
-        rows = texts(docs)
-        if not self.languages:
-            return rows.select(
-                "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
-            )
-        hasher, log_priors, names = self.hasher, self.log_priors, [*self.languages, UNDETERMINED]
-        matrix = docs.sparkSession.sparkContext.broadcast(self.log_probabilities)
-
-        def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in text_slices(batches):
-                joint = np.repeat(log_priors[:, None], len(part), axis=1)
-                for buckets, bounds in hasher.sparse_rows(part["text"]):
-                    joint += [run_sums(weights.take(buckets), bounds) for weights in matrix.value]
-                posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-                has_letter = part["has_letter"].to_numpy(zero_copy_only=False)
-                best = np.where(has_letter, joint.argmax(axis=0), len(names) - 1)
-                yield pa.record_batch(
-                    {
-                        "doc_id": part["doc_id"],
-                        "lang_pred": pa.array(names).take(best),
-                        "score": posterior * has_letter,
-                    }
-                )
-
-        marked = rows.withColumn("has_letter", _has_letter())
-        return map_texts(marked, classify, "doc_id long, lang_pred string, score double")
+        predicted = texts(docs).select("doc_id", self._prediction(docs.sparkSession).alias("best"))
+        return predicted.select("doc_id", "best.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65) -> DataFrame:
         """The rows, unchanged, whose language is determined with at least ``min_score``.
@@ -171,9 +147,35 @@ class LanguageIdentifier:
         """
         if not self.languages:
             return identified(docs).where(_has_letter())
-        rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-        return without(docs, self.predict(docs).where(rejected))
+        best = self._prediction(docs.sparkSession)
+        is_clear = (best["lang_pred"] != UNDETERMINED) & (best["score"] >= min_score)
+        return identified(docs).where(is_clear)
+
+    def _prediction(self, spark: SparkSession) -> Column:
+        """``lang_pred`` and ``score`` as one column, so that rows are judged where they lie."""
+        if not self.languages:
+            return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        hasher, log_priors, names = self.hasher, self.log_priors, [*self.languages, UNDETERMINED]
+        matrix = spark.sparkContext.broadcast(self.log_probabilities)
+        limit_batches(spark)
+
+        def likeliest(part: pa.RecordBatch) -> pa.StructArray:
+            joint = np.repeat(log_priors[:, None], len(part), axis=1)
+            for buckets, bounds in hasher.sparse_rows(part["text"]):
+                joint += [run_sums(weights.take(buckets), bounds) for weights in matrix.value]
+            posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            has_letter = part["has_letter"].to_numpy(zero_copy_only=False)
+            best = np.where(has_letter, joint.argmax(axis=0), len(names) - 1)
+            fields = {"lang_pred": pa.array(names).take(best), "score": posterior * has_letter}
+            return pa.record_batch(fields).to_struct_array()
+
+        @F.arrow_udf("lang_pred string, score double")
+        def classify(text: pa.Array, has_letter: pa.Array) -> pa.Array:
+            batch = pa.record_batch({"text": text, "has_letter": has_letter})
+            return pa.concat_arrays([likeliest(part) for part in text_slices([batch])])
+
+        return classify(text_or_empty(), _has_letter())
 
 
 def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
+    return text_or_empty().rlike(r"\p{L}")
