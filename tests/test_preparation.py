@@ -8,6 +8,7 @@ from tests.support import assert_rows, coded_by, physical_plan, rows, standardis
 from wardcast.hospital import CATEGORICAL_FEATURES, FEATURES
 from wardcast.models.preparation import Preparation
 from wardcast.operators import encoding
+from wardcast.operators.balance import class_balance
 from wardcast.operators.encoding import CategoryEncoder
 from wardcast.operators.scaling import Scaler, scaled_names, scaler_statistics
 from wardcast.plans import features
@@ -73,6 +74,7 @@ def test_training_set(spark, awkward_data, tmp_path):
     assert_standardised_by_training_rows(table, table[list(FEATURES)])
 
     written = published(spark, str(tmp_path))
+    assert_rows(written.read("splits"), rows(class_balance(result, ["split"])))
     assert_rows(written.read("splits"), rows(features.split_summary(spark, awkward_data)))
     set_aside = features.incomplete_rows(spark, awkward_data).drop("patient_nbr")
     assert_rows(written.read("incomplete_rows"), rows(set_aside))

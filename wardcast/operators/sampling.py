@@ -53,22 +53,34 @@ def stratified_split(
     With ``folds``, also add ``fold`` as ``stratified_kfold`` would for the training rows, at no
     extra cost; it is null for test rows. The split is the same either way.
     """
+    return split_and_count(df, key, test_share, folds, seed)[0]
+
+
+def split_and_count(
+    df: DataFrame,
+    key: str,
+    test_share: float = TEST_SHARE,
+    folds: int | None = None,
+    seed: int = SEED,
+) -> tuple[DataFrame, ClassSizes]:
+    """``stratified_split``, and the size of each class, which splitting has to count anyway."""
     n_folds = folds or 1
 
     def training_parts(sizes: ClassSizes) -> dict[int, list[int]]:
         return fold_sizes(training_quotas(sizes, test_share), n_folds)
 
-    dealt = df.withColumn("_part", _part_number(df, key, seed, training_parts))
+    part, sizes = _part_number(df, key, seed, training_parts)
     is_train = F.col("_part") < n_folds
     added = {"split": F.when(is_train, TRAIN).otherwise(TEST)}
     if folds:
         added["fold"] = F.when(is_train, F.col("_part"))
-    return dealt.withColumns(added).drop("_part")
+    return df.withColumn("_part", part).withColumns(added).drop("_part"), sizes
 
 
 def stratified_kfold(df: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0. Fold sizes differ by at most one, overall and within each class."""
-    return df.withColumn("fold", _part_number(df, key, seed, partial(fold_sizes, folds=folds)))
+    fold, _ = _part_number(df, key, seed, partial(fold_sizes, folds=folds))
+    return df.withColumn("fold", fold)
 
 
 def training_quotas(sizes: ClassSizes, test_share: float = TEST_SHARE) -> dict[int, int]:
@@ -130,8 +142,8 @@ class _Search:
 
 def _part_number(
     df: DataFrame, key: str, seed: int, plan: Callable[[ClassSizes], Mapping[int, Sequence[int]]]
-) -> Column:
-    """Each row's part, given each class's part sizes. Rows left over form one last part."""
+) -> tuple[Column, ClassSizes]:
+    """Each row's part, and the class sizes. Rows that the plan leaves over form one last part."""
     label, draw = F.col("label"), F.xxhash64(F.lit(seed), key)
     draws = df.select(label, draw.alias("draw"))
     bits = _DRAW_BITS - _BITS_PER_PASS
@@ -150,7 +162,7 @@ def _part_number(
         ((label == found.label) & (draw >= found.low)).cast("int")
         for found in _finish(draws, searches)
     ]
-    return sum(passed, F.lit(0))
+    return sum(passed, F.lit(0)), sizes
 
 
 def _finish(draws: DataFrame, searches: Sequence[_Search]) -> Sequence[_Search]:

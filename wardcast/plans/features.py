@@ -23,7 +23,7 @@ from wardcast.operators.balance import ClassCounts
 from wardcast.operators.dedup import first_per_key
 from wardcast.operators.encoding import CategoryEncoder
 from wardcast.operators.oversampling import smote
-from wardcast.operators.sampling import TEST, TRAIN
+from wardcast.operators.sampling import TEST, TRAIN, ClassSizes
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans.cohort import build_cohort, clean_values, labelled_cohort
 from wardcast.scratch import materialize, releases_scratch
@@ -40,6 +40,7 @@ class TrainingSet:
 
     rows: DataFrame
     preparation: Preparation
+    class_sizes: ClassSizes
 
     @property
     def features(self) -> list[str]:
@@ -115,12 +116,12 @@ class ModelCohort:
         ``train_only`` is set. With ``folds``, training rows also get a ``fold``. The split is the
         same whatever the arguments.
         """
-        split = sampling.stratified_split(self.complete, STAY, folds=folds)
+        split, class_sizes = sampling.split_and_count(self.complete, STAY, folds=folds)
         train = split.where(F.col("split") == TRAIN)
         vocabulary_rows = train if train_only else self.rows
         preparation = Preparation.fit(train, self.features, self.categorical, vocabulary_rows)
         log.info("Using %d of %d features: %s", len(self.features), len(FEATURES), self.features)
-        return TrainingSet(preparation.transform(split), preparation)
+        return TrainingSet(preparation.transform(split), preparation, class_sizes)
 
 
 def new_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,13 +203,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     complete = labelled_cohort(spark, data_dir).where(missing.is_complete(NUMERIC_FEATURES))
     counts = ClassCounts.of(complete)
-    quotas = sampling.training_quotas({0: counts.negative, 1: counts.positive})
-    sizes = [
-        (TRAIN, quotas[0], quotas[1]),
-        (TEST, counts.negative - quotas[0], counts.positive - quotas[1]),
-    ]
-    table = small_table(spark, sizes, "split string, n_negative bigint, n_positive bigint")
-    return balance.balance_from_counts(table, ["split"])
+    return _split_balance(spark, {0: counts.negative, 1: counts.positive})
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +229,7 @@ def training_set(spark: SparkSession, data_dir: str, output: str | None = None)
     tables = {
         **prepared.preparation.tables(spark),
         "incomplete_rows": cohort.incomplete,
-        "splits": balance.class_balance(prepared.rows, ["split"]),
+        "splits": _split_balance(spark, prepared.class_sizes),
     }
     with publish(spark, output, "training-set") as version:
         for row in version.write_all(tables)["splits"].collect():
@@ -271,5 +266,13 @@ def prepare_new_encounters(
     )
 
 
+def _split_balance(spark: SparkSession, class_sizes: ClassSizes) -> DataFrame:
+    sizes = {0: 0, 1: 0, **class_sizes}
+    quotas = sampling.training_quotas(sizes)
+    counts = [(TRAIN, quotas[0], quotas[1]), (TEST, sizes[0] - quotas[0], sizes[1] - quotas[1])]
+    table = small_table(spark, counts, "split string, n_negative bigint, n_positive bigint")
+    return balance.balance_from_counts(table, ["split"])
+
+
 def _stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(labelled_cohort(spark, data_dir).select(STAY, "label"))
