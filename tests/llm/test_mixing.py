@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import Doc, prose
-from tests.support import rows
+from tests.support import physical_plan, rows
 from wardcast.llm import jobs
 from wardcast.llm.mixing import Mixer, cycled_weights
 from wardcast.llm.splitting_tree import deal_blocks, hypergeometric, permuted
-from wardcast.session import small_table
+from wardcast.session import cluster_width, small_table
 
 UNEVEN = [Doc(n, prose(n, 1 + n % 30), source="aaaaaaabbbbbbbcdddde"[n % 20]) for n in range(200)]
 
@@ -72,8 +73,36 @@ def test_sources_without_weight_give_nothing(spark):
     assert mixed == {(doc.doc_id,): 2 for doc in UNEVEN if doc.source == "c"}
 
 
+@pytest.fixture(scope="module")
+def three_shards(spark):
+    docs = corpora.table(spark, UNEVEN)
+    return docs, Mixer(block_words=20, shard_blocks=64).plan(docs, cycled_weights(docs, (1, 2, 3)))
+
+
+def assert_in_training_order(mixed, mix):
+    text_of, draws = corpora.by_id(UNEVEN), sorted(rows(mix.draws, "shard", "position", "doc_id"))
+    assert {shard for shard, *_ in draws} == {0, 1, 2}
+    found = [(row.shard, row.position, row.doc_id, row.text) for row in mixed.collect()]
+    assert found == [(*draw, text_of[draw[-1]]) for draw in draws]
+
+
+def test_one_shuffle_puts_the_texts_in_order_and_in_even_parts(spark, three_shards):
+    docs, mix = three_shards
+    mixed = mix.apply(docs)
+    assert physical_plan(mixed).count("- Exchange ") == 1
+    assert_in_training_order(mixed, mix)
+    words = [n for _, n in rows(mixed.groupBy(F.spark_partition_id()).sum("taken"))]
+    assert words == pytest.approx([np.mean(words)] * cluster_width(spark), rel=0.25, abs=100)
+
+
+def test_repeated_rows_are_drawn_once_without_broadcasts(three_shards, nothing_is_small):
+    docs, mix = three_shards
+    assert_in_training_order(mix.apply(docs.union(docs.where("doc_id < 50"))), mix)
+
+
 def test_without_rows(no_docs):
-    assert Mixer().plan(no_docs, cycled_weights(no_docs, (1, 2))).usage().count() == 0
+    mix = Mixer().plan(no_docs, cycled_weights(no_docs, (1, 2)))
+    assert mix.usage().count() == 0 and mix.apply(no_docs).collect() == []
 
 
 def test_a_deep_tree_deals_every_block_once_to_even_shards(spark):

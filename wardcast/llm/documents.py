@@ -49,6 +49,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def once(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``. Unless some of them repeat, only the ids are shuffled."""
+    rows = identified(docs)
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1)
+    return rows.dropDuplicates(["doc_id"]) if repeated.count() else rows
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``chosen``, with all their columns."""
     return _filter_by_id(docs, chosen, "left_semi")

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import text_slices
-from wardcast.llm.documents import identified, map_texts, texts
+from wardcast.llm.documents import identified, map_texts, once, texts
 from wardcast.llm.splitting_tree import deal_blocks
 from wardcast.llm.words import Words
-from wardcast.operators.joins import lookup_join
+from wardcast.operators.joins import broadcast_if_small, lookup_join
 from wardcast.operators.ordering import RANGE, running_totals, sort_by
 from wardcast.scratch import materialize, scratch_scope
 from wardcast.session import cluster_width
@@ -45,10 +45,27 @@ class Mix:
         return self.documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The drawn rows in training order. The columns of ``draws`` replace any namesakes."""
+        """The drawn rows in training order, in partitions of about equally many words.
+
+        The columns of ``draws`` replace any namesakes. A repeated row counts once.
+        """
         added = [name for name in self.draws.columns if name != "doc_id"]
-        distinct = docs.drop(*added).dropDuplicates(["doc_id"])
-        return distinct.join(self.draws, "doc_id").orderBy("shard", "position")
+        drawn = once(docs.drop(*added)).join(broadcast_if_small(self.draws), "doc_id")
+        n_parts = cluster_width(docs.sparkSession)
+        dealt = drawn.repartitionById(n_parts, self._part(n_parts))
+        return dealt.sortWithinPartitions("shard", "position")
+
+    def _part(self, n_parts: int) -> Column:
+        """Which of ``n_parts`` equal stretches of the training order a draw lies in.
+
+        Shards are equally long and positions count words, so the bounds follow from the plan. A
+        global sort would run the join with the texts a second time, to sample them.
+        """
+        extents = (F.coalesce(F.max(name), F.lit(0)) + 1 for name in ("shard", "position"))
+        n_shards, shard_length = self.draws.agg(*extents).first()
+        stretch = -(-n_shards * shard_length // n_parts)
+        place = F.col("shard") * shard_length + F.col("position")
+        return F.call_function("div", place, F.lit(stretch)).cast("int")
 
 
 @dataclass(frozen=True)
