@@ -1,8 +1,9 @@
 """Finds licences by the Dice coefficient of word bigrams. DataFrame functions only.
 
-A text is compared as a whole and by paragraph and sentence, so a licence file, a header and a
-one-line notice in a long text are all found. Only templates whose size allows the wanted similarity
-are candidates. Texts are never shuffled, only the bigrams that they share with a candidate.
+A text is cut into pieces at the ends of lines and sentences, and runs of consecutive pieces are
+compared, so a licence file, a wrapped header and a one-line notice are found however much text
+surrounds them. Only templates of which a text holds enough bigrams are candidates. Texts are
+shuffled only if the list of those with a candidate is too long to broadcast.
 """
 
 from __future__ import annotations
@@ -14,56 +15,57 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.documents import texts
 from wardcast.llm.license_templates import TEMPLATES
+from wardcast.operators.joins import broadcast_if_small
+from wardcast.scratch import materialize
 
 # The templates' bigrams are broadcast, so their text is limited.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
-_PARAGRAPH_END = r"\n[ \t\r#*/]*+\n"
 _SENTENCE_END = r"\n|[.!?][ \t]"
 _WORD = r"[0-9]++(?:\.[0-9]++)*+|[\p{L}0-9]++"
 # The many ways to say "licensed under the", which all become "licensed under".
-_GRANT = (
-    r"(?:^\W*+(?:\w++ ){1,4}?(?:is|are) )?(?:licen[sc]ed|released|distributed|available) under"
-    r"(?: the terms of)?(?: the| an?)?\b"
-)
+_GRANT = r"(?:licen[sc]ed|released|distributed|available) under(?: the terms of)?(?: the| an?)?\b"
+# What a space becomes where prose or a comment is wrapped. The group holds the line feed, if any.
+_GAP = r"(?=\s)[ \t\r]*+(\n?+)[\s#*/]*+"
+# Words such as "this file is", which do not count where they open a passage.
+_SUBJECT = r"^\W*+(?:\w++ ){1,4}?(?:is|are) (?=licensed under\b)"
 _ROUNDING = 1e-9
 
+_SEARCH_STATE = (
+    "struct<runs: array<struct<first: int, last: int, shared: array<bigint>, "
+    "others: array<bigint>, shared_before: int>>, "
+    "matches: array<struct<first: int, last: int, overlap: int, dice: double>>>"
+)
+
 
 def scan_licenses(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
     """For every row: ``doc_id``, its best-supported ``license`` and ``dice``, and all ``licenses``.
 
-    Each passage counts for the template most like it, if that reaches ``min_dice``. Of a document's
+    Each run of lines or sentences counts for the template most like it, if that reaches
+    ``min_dice`` and no stronger match reads the same place as a related template. Of a document's
     matches, the one with the most bigrams in common is the best supported. Ties go to the name that
     sorts first. A text without a match, such as a null or empty one, has a null ``license`` and
     ``dice`` and no ``licenses``. Repeated rows stay repeated.
     """
     rows = texts(docs)
-    index = _template_index(docs.sparkSession, templates)
-    # Dice is at most 2 * smaller / (smaller + larger), which bounds the ratio of the two sizes.
-    ratio = (2 - min_dice) / min_dice + _ROUNDING
-    largest = (index.agg(F.max("template_size")).first()[0] or 0) * ratio
-    size, template_size = F.col("size"), F.col("template_size")
-
-    passages = _with_bigrams(rows.select("doc_id", F.posexplode(_passages()).alias("at", "text")))
-    bigram = F.explode_outer(F.when(size <= largest, F.col("bigrams"))).alias("bigram")
-    overlaps = (
-        passages.select("doc_id", "at", "size", bigram)
-        .join(F.broadcast(index), "bigram")
-        .where((size <= template_size * ratio) & (template_size <= size * ratio))
-        .groupBy("doc_id", "at", "size", "license", "template", "template_size")
-        .agg(F.size(F.collect_set("number")).alias("overlap"))
+    wordings = F.broadcast(_template_bigrams(docs.sparkSession, templates))
+    candidates = broadcast_if_small(materialize(_candidates(rows, wordings, min_dice)))
+    matches = (
+        _with_pieces(rows.join(candidates, "doc_id"))
+        .select("doc_id", "pieces", F.explode("templates").alias("template"))
+        .join(wordings, "template")
+        .select("doc_id", "license", "template", F.inline(_matching_runs(min_dice)))
     )
-    matches = overlaps.withColumn("dice", 2 * F.col("overlap") / (size + template_size))
     closest = (
-        matches.where(F.col("dice") >= min_dice - _ROUNDING)
-        .repartition("doc_id")
-        .groupBy("doc_id", "at")
+        matches.repartition("doc_id")
+        .groupBy("doc_id", "first", "last")
         .agg(_best_by("dice", "overlap").alias("match"))
-        .select("doc_id", "match.*")
+        .select("doc_id", "first", "last", "match.*")
     )
-    found = closest.groupBy("doc_id").agg(
+    strongest = _without_rivals(closest, wordings)
+    found = strongest.groupBy("doc_id").agg(
         _best_by("overlap", "dice").alias("match"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
     )
@@ -72,45 +74,172 @@ def scan_licenses(
     return listed.select("doc_id", "match.license", "match.dice", licenses)
 
 
-def _passages() -> Column:
-    parts = F.split("text", _PARAGRAPH_END), F.split("text", _SENTENCE_END)
-    return F.array_distinct(F.concat(F.array("text"), *parts))
+def _candidates(rows: DataFrame, wordings: DataFrame, min_dice: float) -> DataFrame:
+    """For each ``doc_id``, the ``templates`` that some part of its text could match."""
+    # Even a run that holds nothing else needs this many of a template's bigrams.
+    needed = F.size("wanted") * (min_dice / (2 - min_dice) - _ROUNDING)
+    index = wordings.withColumn("needed", needed).select(
+        "template", "needed", F.explode("wanted").alias("bigram")
+    )
+    return (
+        rows.select("doc_id", _words(_reworded(F.col("text"))).alias("words"))
+        .select("doc_id", F.explode(_bigrams(F.col("words"))).alias("bigram"))
+        .join(F.broadcast(index), "bigram")
+        .groupBy("doc_id", "template", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("template").alias("templates"))
+    )
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its distinct ``bigrams`` and their number, ``size``."""
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    reworded = F.regexp_replace("text", _GRANT, "licensed under")
-    normal = F.when(F.col("text").contains(" under"), reworded).otherwise(F.col("text"))
-    words = F.regexp_extract_all(normal, F.lit(_WORD), 0)
-    count = F.greatest(F.size("words") - 1, F.lit(0))
-    firsts, seconds = F.slice("words", 1, count), F.slice("words", 2, count)
-    bigrams = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``pieces``, the lines and sentences that have words.
+
+    Each has its place ``at``, and the bigrams that it gives when ``opening`` or ``continuing`` a
+    run. The latter include the bigram that links it to the piece before.
+    """
+
+    def worded(part: Column) -> Column:
+        return F.struct(_words(part).alias("all"), _words(_without_subject(part)).alias("opening"))
+
+    def piece(own: Column, at: Column) -> Column:
+        link = F.coalesce(F.slice(F.get("words", at - 1)["all"], -1, 1), F.array())
+        return F.struct(
+            at.alias("at"),
+            _bigrams(own["opening"]).alias("opening"),
+            _bigrams(F.concat(link, own["all"])).alias("continuing"),
+        )
+
+    parts = F.transform(F.split(_reworded(F.col("text")), _SENTENCE_END), worded)
     return (
-        passages.withColumn("text", spelled)
-        .withColumn("words", words)
-        .withColumn("bigrams", F.array_distinct(bigrams))
-        # A nullable size would make Spark repeat all these steps in a filter of its own.
-        .withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)))
+        rows.withColumn("words", F.filter(parts, lambda own: F.size(own["all"]) > 0))
+        .withColumn("pieces", F.transform("words", piece))
         .drop("text", "words")
     )
 
 
-def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """A row for each ``bigram`` of each template, with its ``number`` within the template."""
+def _matching_runs(min_dice: float) -> Column:
+    """The runs of ``pieces`` that reach ``min_dice`` with the ``wanted`` bigrams, in one pass.
+
+    Every piece extends the open runs and opens one more. A run is given up once it has too many
+    other bigrams ever to match. It counts only if its first and last pieces each add a wanted
+    bigram, since a shorter run is otherwise at least as close.
+    """
+    wanted = F.col("wanted")
+    most_others = F.size(wanted) * (2 * (1 - min_dice) / min_dice + _ROUNDING)
+
+    def still_open(runs: Column) -> Column:
+        def promising(run: Column, n: Column) -> Column:
+            shared_by_next = F.coalesce(F.size(F.get(runs, n + 1)["shared"]), F.lit(-1))
+            return (F.size(run["shared"]) > shared_by_next) & (F.size(run["others"]) <= most_others)
+
+        return F.filter(runs, promising)
+
+    def scored(run: Column) -> Column:
+        overlap = F.size(run["shared"])
+        dice = 2 * overlap / (overlap + F.size(run["others"]) + F.size(wanted))
+        ends = (run[end].alias(end) for end in ("first", "last"))
+        return F.struct(*ends, overlap.alias("overlap"), dice.alias("dice"))
+
+    def matches(state: Column) -> Column:
+        runs, earlier = still_open(state["runs"]), state["matches"]
+        grown = F.filter(runs, lambda run: F.size(run["shared"]) > run["shared_before"])
+        close = F.filter(F.transform(grown, scored), lambda m: m["dice"] >= min_dice - _ROUNDING)
+        return F.when(F.size(close) > 0, F.concat(earlier, close)).otherwise(earlier)
+
+    def advance(state: Column, piece: Column) -> Column:
+        def extended(run: Column) -> Column:
+            return F.struct(
+                run["first"].alias("first"),
+                piece["run"]["last"].alias("last"),
+                F.array_union(run["shared"], piece["shared"]).alias("shared"),
+                F.array_union(run["others"], piece["others"]).alias("others"),
+                F.size(run["shared"]).alias("shared_before"),
+            )
+
+        runs = F.concat(F.transform(still_open(state["runs"]), extended), F.array(piece["run"]))
+        return F.struct(runs.alias("runs"), matches(state).alias("matches"))
+
+    def divided(bigrams: Column) -> tuple[Column, Column]:
+        shared, others = F.array_intersect(wanted, bigrams), F.array_except(bigrams, wanted)
+        return shared.alias("shared"), others.alias("others")
+
+    def compared(piece: Column) -> Column:
+        ends = (piece["at"].alias(end) for end in ("first", "last"))
+        run = F.struct(*ends, *divided(piece["opening"]), F.lit(0).alias("shared_before"))
+        return F.struct(run.alias("run"), *divided(piece["continuing"]))
+
+    nothing = F.struct(F.array(), F.array()).cast(_SEARCH_STATE)
+    return F.aggregate(F.transform("pieces", compared), nothing, advance, matches)
+
+
+def _without_rivals(matches: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Keep the strongest of the matches that share a piece and whose templates share a bigram.
+
+    The first clauses of a three-clause BSD licence are, word for word, a two-clause one. Strength
+    is overlap times Dice, so the whole licence beats both that part and a run that overshoots it.
+    """
+    fields = "license", "first", "last", "template", "dice", "overlap"
+    ranked = F.struct((-F.col("overlap") * F.col("dice")).alias("rank"), *fields)
+    by_document = (
+        matches.join(wordings.drop("license"), "template")
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list(ranked)).alias("ranked"),
+            F.map_from_entries(F.collect_set(F.struct("template", "wanted"))).alias("wanted"),
+        )
+    )
+
+    def admit(kept: Column, match: Column) -> Column:
+        def is_rival(other: Column) -> Column:
+            meets = (other["first"] <= match["last"]) & (match["first"] <= other["last"])
+            bigrams = (F.col("wanted")[own["template"]] for own in (match, other))
+            return meets & F.arrays_overlap(*bigrams)
+
+        return F.when(F.exists(kept, is_rival), kept).otherwise(F.concat(kept, F.array(match)))
+
+    strongest = F.aggregate("ranked", F.slice("ranked", 1, 0), admit)
+    return by_document.select("doc_id", F.inline(strongest))
+
+
+def _reworded(text: Column) -> Column:
+    """The text in lower case with one wording for all grants. Line feeds in a grant follow it."""
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    line_feeds = "".join(f"${n + 1}" for n in range(_GRANT.count(" ")))
+    return F.regexp_replace(spelled, _GRANT.replace(" ", _GAP), f"licensed under{line_feeds}")
+
+
+def _without_subject(text: Column) -> Column:
+    return F.regexp_replace(text, _SUBJECT, "")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _bigrams(words: Column) -> Column:
+    """The hashes of the distinct pairs of neighbouring words."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    hashes = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+    return F.array_distinct(hashes)
+
+
+def _template_bigrams(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A row for each ``template``, with its ``license`` and the bigrams ``wanted`` of a match."""
     names = [name for name, wordings in templates.items() for _ in wordings]
     wordings = [wording for wordings in templates.values() for wording in wordings]
     if not 0 < sum(map(len, wordings)) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all.")
     listed = spark.tvf.posexplode(F.lit(wordings)).toDF("template", "text")
-    return _with_bigrams(listed).select(
+    return listed.withColumn("words", _words(_without_subject(_reworded(F.col("text"))))).select(
         F.lit(names)[F.col("template")].alias("license"),
         "template",
-        F.col("size").alias("template_size"),
-        F.posexplode("bigrams").alias("number", "bigram"),
+        _bigrams(F.col("words")).alias("wanted"),
     )
 
 
 def _best_by(first: str, second: str) -> Column:
-    order = F.struct(-F.col(first), -F.col(second), "license")
-    return F.min_by(F.struct("license", "dice", "overlap"), order)
+    order = F.struct(-F.col(first), -F.col(second), "license", "template")
+    return F.min_by(F.struct("license", "template", "dice", "overlap"), order)
