@@ -11,13 +11,15 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.errors import TrainingDataError
 from wardcast.functions.metrics import predict_class
-from wardcast.models.learners import Learner, Learners
+from wardcast.models.learners import VECTOR, Learner, Learners
 from wardcast.models.preparation import Preparation
+from wardcast.models.trees.blocks import BinnedRows
+from wardcast.models.trees.scoring import mean_probability
 from wardcast.operators.balance import ClassCounts, class_sizes
 from wardcast.operators.columns import by_name
 from wardcast.operators.missing import is_complete
@@ -27,8 +29,6 @@ from wardcast.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
-_VECTOR = "_features"
-
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -39,24 +39,31 @@ class RiskModel:
 
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Add the vector column that the members read; a missing input enters it as 0."""
-        filled = [F.coalesce(by_name(name).cast("double"), F.lit(0.0)) for name in self.inputs]
-        return df.withColumn(_VECTOR, array_to_vector(F.array(*filled)))
+        return df.withColumn(VECTOR, array_to_vector(self._values()))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and the more probable class ``prediction``.
 
-        Both are null for a row that lacks an input.
+        Both are null for a row that lacks an input. Freshly fitted trees bring an ``ensemble``,
+        which gives MLlib's probabilities for a batch of rows at a time.
         """
-        outputs = [member.getProbabilityCol() for member in self.members]
-        mean = sum(vector_to_array(F.col(name))[1] for name in outputs) / len(outputs)
+        if all(hasattr(member, "ensemble") for member in self.members):
+            outputs = []
+            mean = mean_probability([member.ensemble for member in self.members], self._values())
+        else:
+            outputs = [member.getProbabilityCol() for member in self.members]
+            mean = sum(vector_to_array(F.col(name))[1] for name in outputs) / len(outputs)
+            df = PipelineModel(self.members).transform(self.with_vector(df))
         return (
-            PipelineModel(self.members)
-            .transform(self.with_vector(df))
-            .withColumn("score", F.when(is_complete(self.inputs), mean))
+            df.withColumn("score", F.when(is_complete(self.inputs), mean))
             .withColumn("prediction", predict_class(F.col("score")))
-            .drop(_VECTOR, *outputs)
+            .drop(VECTOR, *outputs)
         )
 
+    def _values(self) -> Column:
+        filled = [F.coalesce(by_name(name).cast("double"), F.lit(0.0)) for name in self.inputs]
+        return F.array(*filled)
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -106,7 +113,7 @@ class TrainingRows:
     ):
         self._rows, self._features, self._key = rows, features, key
         self._training_set = training_set
-        self._arranged: dict[type, tuple[DataFrame, ClassCounts]] = {}
+        self._arranged: dict[type, tuple[DataFrame | BinnedRows, ClassCounts]] = {}
         self._lock = threading.Lock()
 
     def fit(self, learner: Learner) -> RiskModel:
@@ -121,20 +128,22 @@ class TrainingRows:
         def fit_member(index: int, member: Learner) -> ProbabilisticClassificationModel:
             estimator = member.estimator(counts, len(inputs))
             with fitting_slots(spark):
-                fitted = estimator.setParams(featuresCol=_VECTOR, weightCol="weight").fit(examples)
+                fitted = estimator.setParams(featuresCol=VECTOR, weightCol="weight").fit(examples)
             fitted.setRawPredictionCol("").setPredictionCol("")
             return fitted.setProbabilityCol(f"_probabilities_{index}")
 
         fits = {n: partial(fit_member, n, member) for n, member in enumerate(learner.members())}
         return RiskModel(list(run_concurrently(spark, fits).values()), inputs)
 
-    def _arrange(self, learner: Learner, inputs: Sequence[str]) -> tuple[DataFrame, ClassCounts]:
+    def _arrange(
+        self, learner: Learner, inputs: Sequence[str]
+    ) -> tuple[DataFrame | BinnedRows, ClassCounts]:
         counts = _checked_counts(self._rows, inputs)
         examples = self._rows.select(
             self._key,
             "label",
             learner.weights(counts, self._training_set or counts).alias("weight"),
-            array_to_vector(assemble_features(inputs)).alias(_VECTOR),
+            learner.vector(assemble_features(inputs)).alias(VECTOR),
         )
         return learner.arrange(examples, self._key, counts.total), counts
 

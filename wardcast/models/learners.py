@@ -17,16 +17,19 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 
+from wardcast.models.trees.blocks import MAX_BINS, BinnedRows
+from wardcast.models.trees.boosting import BinnedGBTClassifier
 from wardcast.operators.balance import ClassCounts, balanced_class_weights, positive_class_weights
 from wardcast.operators.sampling import SEED
 from wardcast.operators.scaling import scaled_names
 from wardcast.scratch import checkpoint
 from wardcast.session import cluster_width
 
-# Enough split candidates for every distinct value of a clinical count; MLlib's default is 32.
-_MAX_BINS = 256
+# The column that holds all of a row's inputs.
+VECTOR = "_features"
 
 # How many groves a forest is grown in, if its trees divide evenly.
 _GROVES = 4
@@ -35,7 +38,7 @@ _GROVES = 4
 _SEED_STRIDE = 2**32
 
 # Every boosting task carries the trees since the last checkpoint, so they are kept few.
-_TREES_PER_CHECKPOINT = 5
+_TREES_PER_CHECKPOINT = 15
 
 # A linear fit gains from a further task as long as each still has this many rows.
 _LEAST_LINEAR_ROWS = 25_000
@@ -69,7 +72,11 @@ class Learner(ABC):
         """Row weights. In validation, the fitted rows are only a part of the training set."""
         return balanced_class_weights(counts)
 
-    def arrange(self, rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    def vector(self, values: Column) -> Column:
+        """An array of a row's inputs, in the form that ``arrange`` takes."""
+        return array_to_vector(values)
+
+    def arrange(self, rows: DataFrame, key: str, n_rows: int) -> DataFrame | BinnedRows:
         """The rows as the fit should see them.
 
         MLlib samples rows, and pairs them with their running predictions, by their position in a
@@ -121,6 +128,23 @@ class Logistic(Learner):
         return rows.coalesce(max(useful, self.partitions(n_rows)))
 
 
+class TreeLearner(Learner):
+    """A learner of trees on binned rows. Rows are sampled by key, so they may lie anywhere."""
+
+    # A further task pays off once the others have this many rows each.
+    rows_per_task: ClassVar[int]
+
+    def vector(self, values: Column) -> Column:
+        return values
+
+    def arrange(self, rows: DataFrame, key: str, n_rows: int) -> BinnedRows:
+        """One task for each core, unless the rows are too few or too many for that."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(n_rows / (cores * self.max_rows_per_task))
+        partitions = min(cores * waves, math.ceil(n_rows / self.rows_per_task))
+        return BinnedRows.of(rows, key, VECTOR, n_rows, partitions)
+
+
 @dataclass(frozen=True)
 class Forest(Learner):
     """A random forest of Gini trees on bootstrap samples, with balanced class weights."""
@@ -143,7 +167,7 @@ class Forest(Learner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_rows_per_leaf,
             featureSubsetStrategy=str(math.isqrt(n_features)),
-            maxBins=_MAX_BINS,
+            maxBins=MAX_BINS,
             cacheNodeIds=True,
             seed=self.seed,
         )
@@ -160,11 +184,12 @@ class Forest(Learner):
 
 
 @dataclass(frozen=True)
-class Boosted(Learner):
+class Boosted(TreeLearner):
     """Gradient-boosted trees for log loss; positives weigh the training set's class ratio."""
 
     name = "boosted"
     model_type = GBTClassificationModel
+    rows_per_task = 250_000
 
     trees: int = 300
     max_depth: int = 6
@@ -174,13 +199,13 @@ class Boosted(Learner):
     seed: int = SEED
 
     def estimator(self, counts: ClassCounts, n_features: int) -> GBTClassifier:
-        return GBTClassifier(
+        return BinnedGBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=_MAX_BINS,
+            maxBins=MAX_BINS,
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
