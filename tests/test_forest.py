@@ -51,3 +51,13 @@ def test_a_fit_stores_a_few_bytes_for_each_row(spark, table):
     training_rows.fit(Forest(trees=3, max_depth=2))
     stored = sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before)
     assert 0 < stored < 10 * table.count()
+
+
+def test_scoring_in_batches_gives_mllibs_probabilities(table, capsys):
+    model = fit(Forest(trees=3, max_depth=7), table, INPUTS, "id")
+    between_and_beyond = table.withColumn("x", table.x * 1.5 - 9)
+    model.score(between_and_beyond).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    in_batches = scores(model, between_and_beyond)
+    del model.members[0].ensemble
+    np.testing.assert_allclose(in_batches, scores(model, between_and_beyond), atol=1e-12)
