@@ -47,6 +47,17 @@ def test_a_fit_survives_losing_its_cached_partitions(spark, learner):
     assert_rows(disturbed.score(every_input), rows(undisturbed.score(every_input)))
 
 
+def test_boosting_in_many_tasks_survives_losing_its_margins(spark, monkeypatch):
+    table = spark.range(3000).selectExpr("id", "id % 20 AS x", "int(id % 20 + id % 13 > 22) label")
+    learner = replace(QUICK.boosted, trees=17, max_depth=1)
+    undisturbed = fit(learner, table, ["x"], "id")
+    monkeypatch.setattr(type(learner), "rows_per_task", 1500)
+    with caches_keep_vanishing(spark) as hit:
+        disturbed = fit(learner, table, ["x"], "id")
+    assert len(hit) > 1
+    assert_rows(disturbed.score(table), rows(undisturbed.score(table)))
+
+
 @pytest.mark.parametrize(
     "job", [cohort.sorted_encounters, features.stratified_kfold, evaluation.roc_curve]
 )
