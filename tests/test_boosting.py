@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -44,6 +45,22 @@ def test_many_tasks_grow_the_same_model_and_leave_no_checkpoints(spark, table, m
     np.testing.assert_array_equal(scores(in_many, table), scores(in_one_task, table))
 
 
+def test_passes_read_cached_blocks_as_they_are_and_release_them(table, monkeypatch):
+    learner, persist, levels = Boosted(trees=5, max_depth=2), RDD.persist, {}
+    in_one_task = fit(learner, table, INPUTS, "id")
+
+    def watched_persist(blocks, level):
+        levels[blocks] = level
+        return persist(blocks, level)
+
+    monkeypatch.setattr(RDD, "persist", watched_persist)
+    monkeypatch.setattr(Boosted, "rows_per_task", 2000)
+    in_many = fit(learner, table, INPUTS, "id")
+    assert levels and all(level.deserialized and level.useDisk for level in levels.values())
+    assert not any(blocks.is_cached for blocks in levels)
+    np.testing.assert_array_equal(scores(in_many, table), scores(in_one_task, table))
+
+
 def test_few_rows_need_no_job_for_each_round(spark, table):
     assert n_jobs(spark, lambda: fit(Boosted(trees=60), table, INPUTS, "id")) < 60
 

@@ -19,6 +19,9 @@ from wardcast.scratch import materialize, scratch_scope
 # Enough split candidates for every distinct value of a clinical count, and a bin fits in a byte.
 MAX_BINS = 256
 
+# Blocks are pickled already; serialising them in the cache too would copy them in every pass.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Enough rows to outweigh the cost of a NumPy call, and few enough to stay in the CPU's cache.
 _BLOCK_ROWS = 80_000
 
@@ -60,7 +63,7 @@ class BinnedRows:
         """The blocks, dealt evenly over the partitions and cached for the passes of one fit."""
         blocks = self.table.repartition(self.partitions).rdd.mapPartitions(_unpack).map(convert)
         try:
-            yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            yield blocks.persist(CACHE_LEVEL)
         finally:
             blocks.unpersist()
 

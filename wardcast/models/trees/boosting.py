@@ -9,11 +9,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import SparkSession
 
-from wardcast.models.trees.blocks import BinnedRows, Block, generator, salt_of, uniform
+from wardcast.models.trees.blocks import CACHE_LEVEL, BinnedRows, Block, generator, salt_of, uniform
 from wardcast.models.trees.bundles import Bundles
 from wardcast.models.trees.saved import load_ensemble
 from wardcast.models.trees.scoring import Ensemble
@@ -179,7 +179,7 @@ class _Margins:
         blocks = self._blocks[-1]
         for change in changes:
             blocks = blocks.map(change)
-        return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        return blocks.persist(CACHE_LEVEL)
 
     def _release_samples(self) -> None:
         while self._samples:
