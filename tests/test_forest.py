@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import assert_rows, rows
-from tests.tree_support import INPUTS, fitted_by_mllib, made_up_rows, scores
+from tests.tree_support import INPUTS, fitted_by_mllib, made_up_rows, n_jobs, scores
 from wardcast.models.fitting import TrainingRows, fit
 from wardcast.models.inspection import impurity_importance
 from wardcast.models.learners import Forest
@@ -44,6 +44,21 @@ def test_many_tasks_grow_the_same_forest(table, monkeypatch):
     np.testing.assert_array_equal(scores(in_many, table), scores(in_one_task, table))
 
 
+def test_forests_of_several_depths_grow_their_common_levels_once(spark, table):
+    training_rows, models = TrainingRows(table, INPUTS, "id"), {}
+
+    def jobs_to_fit(depth):
+        learner = Forest(trees=3, max_depth=depth)
+        return n_jobs(spark, lambda: models.update({depth: training_rows.fit(learner)}))
+
+    jobs = {depth: jobs_to_fit(depth) for depth in (2, 7, 6, 3)}
+    assert jobs[6] == jobs[3] < jobs[7]
+    for depth in (7, 6):
+        alone = fit(Forest(trees=3, max_depth=depth), table, INPUTS, "id")
+        assert models[depth].members[0].totalNumNodes == alone.members[0].totalNumNodes
+        np.testing.assert_array_equal(scores(models[depth], table), scores(alone, table))
+
+
 def test_a_fit_stores_a_few_bytes_for_each_row(spark, table):
     folder = Path(urlparse(checkpoint_folder(spark)).path)
     before = set(folder.rglob("part-*"))
