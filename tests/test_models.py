@@ -30,6 +30,7 @@ from wardcast.models.preparation import Preparation
 from wardcast.operators.balance import ClassCounts
 from wardcast.operators.scaling import scaled_names
 from wardcast.plans import features, selection, training
+from wardcast.scratch import materialize
 from wardcast.session import CONCURRENCY_SETTING, small_table
 from wardcast.sources.versions import publish, published
 
@@ -228,6 +229,15 @@ def test_validation_does_not_reward_memorising(planted):
     assert found.auc.max() < 0.65
 
 
+def test_validation_works_out_each_rows_fold_once(spark, planted):
+    calls = spark.sparkContext.accumulator(0)
+    fold = F.udf(lambda key: calls.add(1) or key % 2, "int")
+    folded = materialize(planted.coalesce(1)).withColumn("fold", fold("id"))
+    stump = {"stump": Boosted(trees=1, max_depth=1)}
+    found = validation.cross_validate(folded, ["signal"], "id", stump, folds=2)
+    assert rows(found, "fold", "n") == [(0, 750), (1, 750)] and calls.value == 1500
+
+
 def test_only_the_best_depth_is_tested(spark, small_data):
     tuned = selection.tune_forest_depth(spark, small_data, QUICK.forest, depths=(1, 3)).collect()
     best, other = sorted(tuned, key=lambda row: (-row.auc_mean, row.max_depth))
