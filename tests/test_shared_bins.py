@@ -5,9 +5,10 @@ import pytest
 
 from tests.tree_support import INPUTS, made_up_rows, scores
 from wardcast.models.fitting import TrainingRows, fit
-from wardcast.models.learners import Boosted, Forest
+from wardcast.models.learners import Boosted, Forest, Learners
 from wardcast.models.trees.blocks import BinnedRows
 from wardcast.operators.balance import ClassCounts
+from wardcast.plans.selection import model_report
 
 FOREST, BOOSTED = Forest(trees=1, max_depth=3), Boosted(trees=2, max_depth=2)
 
@@ -27,3 +28,8 @@ def test_rows_are_binned_once_and_each_learner_keeps_its_weights(spark, binnings
     assert len(binnings) == 1
     alone = fit(FOREST, table, INPUTS, "id")
     np.testing.assert_array_equal(scores(forest, table), scores(alone, table))
+
+
+def test_comparing_the_models_bins_the_training_set_once(spark, small_data, binnings):
+    report = model_report(spark, small_data, learners=Learners(forest=FOREST, boosted=BOOSTED))
+    assert report.count() == 3 and len(binnings) == 1

@@ -40,7 +40,8 @@ def compare_models(
     Every metric is computed from the written ``test_scores``, so the tables always agree.
     """
     spark = report.spark
-    fits = {learner.name: partial(fit_on_split, learner, prepared) for learner in learners}
+    training_rows = TrainingRows(prepared.train, prepared.features, STAY)
+    fits = {learner.name: partial(training_rows.fit, learner) for learner in learners}
     models = run_concurrently(spark, fits)
     scores = report.write("test_scores", score_with_all(models, prepared.test, STAY))
     edges = range_edges(scores, "score")
