@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from wardcast.functions.metrics import predict_class
 from wardcast.models.learners import VECTOR, Learner, Learners, TreeLearner
 from wardcast.models.preparation import Preparation
 from wardcast.models.trees.blocks import BinnedRows
+from wardcast.models.trees.saved import boosted_ensemble
 from wardcast.models.trees.scoring import mean_probability
 from wardcast.operators.balance import ClassCounts, class_sizes
 from wardcast.operators.columns import by_name
@@ -44,8 +45,8 @@ class RiskModel:
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and the more probable class ``prediction``.
 
-        Both are null for a row that lacks an input. Freshly fitted trees bring an ``ensemble``,
-        which gives MLlib's probabilities for a batch of rows at a time.
+        Both are null for a row that lacks an input. Freshly fitted trees, and reloaded boosted
+        ones, bring an ``ensemble``, which gives MLlib's probabilities for a batch of rows at once.
         """
         if all(hasattr(member, "ensemble") for member in self.members):
             outputs = []
@@ -84,6 +85,9 @@ class Scorer:
         preparation = Preparation.load(version)
         members = PipelineModel.load(version.path("model")).stages
         learner = next(each for each in learners if isinstance(members[0], each.model_type))
+        for member in members:
+            if isinstance(member, GBTClassificationModel):
+                member.ensemble = boosted_ensemble(version.spark, member)
         return cls(preparation, RiskModel(members, learner.inputs(preparation.features)))
 
     def save(self, version: Version) -> None:

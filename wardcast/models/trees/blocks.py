@@ -76,7 +76,8 @@ class BinnedRows:
 def bins_of(edges: Sequence[np.ndarray], values: pa.ListArray) -> np.ndarray:
     """Bin numbers by feature and row, for each row's list of values."""
     columns = values.flatten().to_numpy().reshape(-1, len(edges)).T
-    return np.array([*map(np.searchsorted, edges, columns)], np.uint8)
+    bin_type = np.min_scalar_type(max(map(len, edges)))
+    return np.array([*map(np.searchsorted, edges, columns)], bin_type)
 
 
 def generator(seed: int, *uses: int) -> np.random.Generator:

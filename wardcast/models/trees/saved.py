@@ -1,17 +1,19 @@
-"""Handing grown trees to MLlib, through the tables in which it saves a tree ensemble."""
+"""Handing trees to MLlib and back, through the tables in which it saves a tree ensemble."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.models.trees.blocks import MAX_BINS, BinnedRows
+from wardcast.models.trees.scoring import Ensemble
 from wardcast.models.trees.tree import Tree
 from wardcast.scratch import scratch_scope, temporary_folder
 from wardcast.session import small_table
@@ -82,6 +84,50 @@ def load_ensemble(
         return model_type.load(folder)
 
 
+def boosted_ensemble(spark: SparkSession, model: GBTClassificationModel) -> Ensemble:
+    """The trees of a boosted model of numeric inputs: those of its fit, or else its saved ones."""
+    if hasattr(model, "ensemble"):
+        return model.ensemble
+    with scratch_scope(spark):
+        folder = temporary_folder(spark)
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        threshold = F.get("split.leftCategoriesOrThreshold", 0).alias("threshold")
+        found = saved.select("*", "split.featureIndex", threshold).drop("split", "impurityStats")
+        nodes = {(node["treeID"], node["id"]): node for node in found.toArrow().to_pylist()}
+    edges = [
+        np.unique([node["threshold"] for node in nodes.values() if node["featureIndex"] == no])
+        for no in range(model.numFeatures)
+    ]
+    trees, outputs = [], []
+    for number, step in enumerate(model.treeWeights):
+        tree, predictions = _read_tree(nodes, number, edges)
+        trees.append(tree)
+        # A margin is half the log-odds.
+        outputs.append(2 * step * predictions)
+    return Ensemble(edges, trees, outputs, gives_log_odds=True)
+
+
+def _read_tree(
+    nodes: Mapping[tuple[int, int], dict], number: int, edges: Sequence[np.ndarray]
+) -> tuple[Tree, np.ndarray]:
+    """One saved tree's splits and each node's prediction, numbered level by level."""
+    levels, sides = [[nodes[number, 0]]], ("leftChild", "rightChild")
+    while parents := [node for node in levels[-1] if node["leftChild"] >= 0]:
+        levels.append([nodes[number, node[side]] for node in parents for side in sides])
+    feature, threshold, gain, predictions = (
+        np.array([node[name] for level in levels for node in level])
+        for name in ("featureIndex", "threshold", "gain", "prediction")
+    )
+    n_nodes, is_split, last_bin = len(feature), feature >= 0, max(map(len, edges))
+    cut = np.full(n_nodes, last_bin, np.min_scalar_type(last_bin))
+    for node in np.flatnonzero(is_split):
+        cut[node] = edges[feature[node]].searchsorted(threshold[node])
+    child = np.where(is_split, 2 * is_split.cumsum() - 1, np.arange(n_nodes))
+    sums = np.full(n_nodes, np.nan, complex)
+    return Tree(feature * is_split, cut, child, gain, sums, len(levels) - 1, n_nodes), predictions
+
+
 def _node_table(trees: Sequence[Tree], edges: Sequence[np.ndarray]) -> pa.Table:
     """One row per tree, with the list of its nodes."""
     sizes = [len(tree.child) for tree in trees]
