@@ -1,5 +1,6 @@
 """Boosting on binned rows, against MLlib's own fit. All rows are made up for the tests."""
 
+import gc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,6 +15,7 @@ from wardcast.errors import TrainingDataError
 from wardcast.models import inspection, learners
 from wardcast.models.fitting import fit
 from wardcast.models.learners import Boosted
+from wardcast.models.trees import boosting
 from wardcast.models.trees.blocks import BinnedRows, salt_of, uniform
 from wardcast.scratch import checkpoint_folder
 
@@ -61,6 +63,21 @@ def test_passes_read_cached_blocks_as_they_are_and_release_them(table, monkeypat
     np.testing.assert_array_equal(scores(in_many, table), scores(in_one_task, table))
 
 
+def test_workers_do_not_search_their_modules_for_garbage_after_each_pass(spark, table, monkeypatch):
+    passes, searched = (spark.sparkContext.accumulator(0) for _ in range(2))
+    histograms = boosting._histograms
+
+    def watched_histograms(*args):
+        passes.add(1)
+        searched.add(int(any(each is np for each in gc.get_objects())))
+        return histograms(*args)
+
+    monkeypatch.setattr(boosting, "_histograms", watched_histograms)
+    monkeypatch.setattr(Boosted, "rows_per_task", 2000)
+    fit(Boosted(trees=2, max_depth=1), table, INPUTS, "id")
+    assert passes.value >= 2 and searched.value == 0
+
+
 def test_few_rows_need_no_job_for_each_round(spark, table):
     assert n_jobs(spark, lambda: fit(Boosted(trees=60), table, INPUTS, "id")) < 60
 
