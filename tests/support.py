@@ -67,6 +67,22 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_counts(df, operator, metric):
+    """Run a query, and give a metric of each operator of that name in the plan that ran."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = map(node.children().apply, range(node.children().size()))
+        return [node, *(found for child in children for found in below(child))]
+
+    df.collect()
+    nodes = below(df._jdf.queryExecution().executedPlan())
+    return [n.metrics().apply(metric).value() for n in nodes if n.nodeName().strip() == operator]
+
+
 def pairwise_auc(labels, scores):
     """The AUC from all positive-negative pairs, or None if there are none."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
