@@ -1,11 +1,12 @@
 """Column names, missing values, deduplication and the cohort."""
 
 import logging
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, physical_plan, rows
+from tests.support import assert_rows, physical_plan, plan_counts, rows
 from wardcast import hospital
 from wardcast.errors import SchemaError
 from wardcast.operators import columns, dedup, joins, missing
@@ -68,6 +69,28 @@ def test_first_per_key_keeps_the_whole_lowest_row(spark):
     assert rows(dedup.first_per_key(first, ["patient"], ["id"])) == rows(first)
 
 
+@pytest.mark.parametrize(
+    ("key_type", "zero", "other"),
+    [("bigint", 0, -1), ("string", "0", ""), ("date", date(1970, 1, 1), date(2020, 2, 29))],
+)
+def test_counted_first_rows_keep_null_keys_apart_from_zero(spark, key_type, zero, other):
+    stays = [(10, zero, "late"), (9, zero, None), (9, zero, None), (None, other, "no id")]
+    stays += [(7, None, "b"), (8, None, "c"), (8, None, "c"), (None, None, None)]
+    table = small_table(spark, stays, f"id int, patient {key_type}, note string").repartition(3)
+    first = dedup.first_per_key_with_counts(table, "patient", "id")
+    assert first.dtypes == [*table.dtypes, ("n_rows", "bigint"), ("n_distinct", "bigint")]
+    assert_rows(first, [(9, zero, None, 3, 2), (None, other, "no id", 1, 0), (7, None, "b", 4, 2)])
+    assert rows(dedup.first_per_key_with_counts(table.where("id < 0"), "patient", "id")) == []
+
+
+def test_counted_first_rows_are_shuffled_without_copies_of_their_key(spark):
+    table = small_table(spark, [(n, n or None) for n in range(1000)], "id bigint, patient bigint")
+    first = dedup.first_per_key_with_counts(table, "patient", "id")
+    shuffled_bytes = plan_counts(first, "Exchange", "dataSize")
+    # A row takes 8 bytes, and 8 more for each of its key, null flag, id and count.
+    assert len(shuffled_bytes) == 3 and max(shuffled_bytes) <= 40 * 1000
+
+
 def test_the_cohort_is_reduced_before_its_shuffle_and_reads_only_needed_columns(spark, small_data):
     plan = physical_plan(exploration.insulin_crosstab(spark, small_data))
     assert plan.index("Exchange hashpartitioning(patient_nbr") < plan.index("1, Partial")

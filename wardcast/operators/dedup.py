@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
+from wardcast.operators.columns import by_name
 from wardcast.operators.joins import join_with_null_keys
 
 
@@ -28,15 +30,17 @@ def first_per_key_with_counts(df: DataFrame, key: str, order: str) -> DataFrame:
 
     The counts are taken over two columns only, so whole rows are shuffled once.
     """
-    # As a struct the key is never null, so the join can reuse the partitioning of both sides.
-    # Leading with its hash spares the sorts most comparisons of structs.
-    group = {"_hash": F.xxhash64(key), "_key": F.struct(key)}
-    keyed = df.withColumns(group)
+    # A null-safe join would shuffle both sides again, so the key is made non-null. That is done in
+    # place, since a copy or a hash of it would travel with every row and hardly compress.
+    filled, restored = _without_nulls(F.col(key), df.select(key).schema[0].dataType)
+    keyed = df.withColumns({"_has_key": F.col(key).isNotNull(), key: filled})
+    group = [key, "_has_key"]
     counts = keyed.groupBy(*group).agg(
         F.count("*").alias("n_rows"), F.count_distinct(order).alias("n_distinct")
     )
-    first_rows = first_per_key(keyed, list(group), [order])
-    return first_rows.join(counts.hint("merge"), list(group)).drop(*group)
+    counted = first_per_key(keyed, group, [order]).join(counts.hint("merge"), group)
+    as_given = counted.withColumn(key, F.when(F.col("_has_key"), restored))
+    return as_given.select(*map(by_name, df.columns), "n_rows", "n_distinct")
 
 
 def earlier_arrivals(stored: DataFrame, arrivals: DataFrame, key: str, order: str) -> DataFrame:
@@ -50,3 +54,11 @@ def earlier_arrivals(stored: DataFrame, arrivals: DataFrame, key: str, order: st
     previous = touched.select(key, F.struct(*stored.columns).alias("previous"))
     paired = join_with_null_keys(arrivals, previous, [key], "left")
     return paired.where(F.col("previous").isNull() | (F.col(order) <= F.col("previous")[order]))
+
+
+def _without_nulls(key: Column, data_type: DataType) -> tuple[Column, Column]:
+    """A form of the key that is never null, and the way back once it has replaced the key."""
+    if isinstance(data_type, NumericType | StringType):
+        return F.coalesce(key, F.lit(0).cast(data_type)), key
+    # A struct holds any type, but is slower to sort.
+    return F.struct(key.alias("value")), key["value"]
