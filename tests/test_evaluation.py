@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, pairwise_auc, physical_plan, rows
+from tests.support import assert_rows, pairwise_auc, physical_plan, plan_counts, rows
 from wardcast.operators import classification, roc, thresholds
 from wardcast.plans import evaluation
 from wardcast.session import small_table
@@ -101,3 +101,50 @@ def test_the_written_report_holds_the_tables_of_the_single_jobs(spark, awkward_d
         ("threshold_sweep", evaluation.threshold_sweep),
     ]:
         assert_rows(report.read(table), rows(job(spark, awkward_data)))
+
+
+def subgroup_report(spark, folder, stays, scores):
+    tables = {
+        "new_encounters": (stays, "encounter_id bigint, race string, gender string, age string"),
+        "risk_scores": (scores, "encounter_id bigint, model string, label int, score double"),
+    }
+    for name, (contents, schema) in tables.items():
+        small_table(spark, contents, schema).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+    return evaluation.subgroup_metrics(spark, str(folder))
+
+
+@pytest.mark.parametrize(("distinct_scores", "most_rows"), [(2000, 2000), (1, 20)])
+def test_subgroups_shuffle_one_row_per_score_and_fewer_for_ties(
+    spark, tmp_path, distinct_scores, most_rows
+):
+    # With so few stays, their own shuffle does not hide that of the scores.
+    stays = [(n, "AB"[n % 2], "FM"[n % 3 > 0], "[70-80)") for n in range(6)]
+    scores = [(n % 6, "m", int(n % 5 == 0), n % distinct_scores / 2000) for n in range(2000)]
+    report = subgroup_report(spark, tmp_path, stays, scores)
+    assert max(plan_counts(report, "Exchange", "shuffleRecordsWritten")) <= most_rows
+
+
+def test_subgroups_count_ties_between_unlike_patients_and_keep_unknown_ones(spark, tmp_path):
+    stays = [(1, "A", "F", "[70-80)")] * 2 + [(2, "A", "M", "old"), (3, "None", "M", None)]
+    stays += [(4, None, "?", "[70-80)"), (None, "B", "F", "[0-10)")]
+    scores = [(1, "m", 1, 0.6), (2, "m", 0, 0.6), (3, "m", 1, 0.0), (4, "m", 0, -0.0)]
+    scores += [(9, "m", 0, 0.9)] * 2 + [(None, None, 1, 0.7)]
+    scores += [(5, "m", None, 0.5), (6, "m", 1, None), (7, "m", 1, float("nan"))]
+    report = subgroup_report(spark, tmp_path, stays, scores)
+    assert_rows(
+        report.select("model", "attribute", "subgroup", "n", "n_positive", "auc"),
+        [
+            ("m", "race", "A", 2, 1, 0.5),
+            ("m", "race", "?", 4, 1, 1 / 6),
+            ("m", "gender", "F", 1, 1, None),
+            ("m", "gender", "M", 2, 1, 0.0),
+            ("m", "gender", "?", 3, 0, None),
+            ("m", "age_numeric", "75", 2, 1, 1.0),
+            ("m", "age_numeric", "?", 4, 1, 0.0),
+            *((None, name, "?", 1, 1, None) for name in evaluation.SUBGROUP_ATTRIBUTES),
+        ],
+    )
+
+
+def test_an_empty_score_log_has_no_subgroups(spark, tmp_path):
+    assert rows(subgroup_report(spark, tmp_path, [(1, "A", "F", "[70-80)")], [])) == []

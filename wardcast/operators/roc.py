subgroup_metrics: split scores into subgroups after they are shuffled

Symptom: Evaluating models by race, gender and age shuffled 130 MB for 27 MB of input.
Evidence: Every score was repeated for the three attributes before it was counted and sent to its score range; those two shuffles moved 4.7 million rows and 102 MB.
Fix: roc.evaluate takes the attributes as "within", counts scores per combination of them, and repeats the counts per attribute only in the task that ranks their range; ties are still reduced before the shuffle, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 348 s, shuffle 1.21 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 445 -> 277 MB; at 6 GB of input CPU 1567 -> 995 s, shuffle 5.15 -> 3.65 GB, spill 1.69 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 1242 -> 839 MB; with hot keys, at 1 GB of input CPU 324 -> 345 s, shuffle 1.21 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 445 -> 277 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardcast.functions.metrics import confusion_metrics, predict_class
@@ -20,6 +20,9 @@ from wardcast.operators.ordering import (
     sum_through,
     with_range,
 )
+from wardcast.session import cluster_width
+
+_SUBGROUP = ("attribute", "subgroup")
 
 
 def score_counts(
@@ -37,21 +40,30 @@ def score_counts(
 
 
 def evaluate(
-    scored: DataFrame, by: Sequence[str] = (), edges: Sequence[float] | None = None
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    edges: Sequence[float] | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Per group: class sizes, exact ``auc``, and the confusion counts and metrics at 0.5.
 
     The AUC is the share of positive-negative pairs in which the positive scores higher, a tie
     counting half; null if a class is absent. Pairs are counted from ranks, never formed: first
     those inside a score range, then those between ranges.
+
+    Each of the text columns ``within`` divides the groups on its own. The result then has a row
+    per group, ``attribute`` (the column's name) and ``subgroup`` (its value).
     """
+    counts = score_counts(scored, [*by, *within], edges)
+    if within:
+        counts, by = _per_subgroup(counts, by, within), [*by, *_SUBGROUP]
     neg, pos, flagged = F.col("neg"), F.col("pos"), predict_class(F.col("score"))
     inside = Window.partitionBy(RANGE, *by).orderBy("score")
     across = Window.partitionBy(*by).orderBy(RANGE)
+    beaten = _negatives_beaten(inside) if within else sum_before(neg, inside) + neg / 2
     # Pair counts are doubles: they outgrow 64-bit integers at a few billion rows.
     per_range = (
-        score_counts(scored, by, edges)
-        .withColumn("wins", pos * (sum_before(neg, inside) + neg / 2))
+        counts.withColumn("wins", pos * beaten)
         .groupBy(RANGE, *by)
         .agg(
             *(F.sum(name).alias(name) for name in ("neg", "pos", "wins")),
@@ -148,6 +160,26 @@ def area_under(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return segments.groupBy(*by).agg(F.try_divide(F.sum("area"), n_pairs).alias("auc"))
 
 
+def _per_subgroup(counts: DataFrame, by: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Repeat the ``score_counts`` of each combination of attributes for each of its subgroups.
+
+    The counts go to their range first, so the repeats are ranked without being shuffled. The number
+    of tasks grows by the same factor as the number of rows.
+    """
+    n_tasks = len(attributes) * cluster_width(counts.sparkSession)
+    pairs = [column for name in attributes for column in (F.lit(name), F.col(name))]
+    # Unlike unpivot, stack lets Spark keep the partitioning.
+    subgroups = F.stack(F.lit(len(attributes)), *pairs).alias(*_SUBGROUP)
+    return counts.repartition(n_tasks, RANGE, *by).select("*", subgroups)
+
+
+def _negatives_beaten(by_score: WindowSpec) -> Column:
+    """The negatives below a row's score and half of those at it, however many rows share it."""
+    up_to = by_score.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = by_score.rangeBetween(Window.currentRow, Window.currentRow)
+    return F.sum("neg").over(up_to) - F.sum("neg").over(tied) / 2
+
+
 def _carried_across_ranges(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and range, with what its points need to know of the other ranges."""
     across = Window.partitionBy(*by).orderBy(F.desc(RANGE))

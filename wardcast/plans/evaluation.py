@@ -143,11 +143,9 @@ def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN_SUBGROUP)).alias(name)
         for name in SUBGROUP_ATTRIBUTES
     ]
-    members = scores.join(attributes, STAY, "left").unpivot(
-        ["model", "label", "score"], subgroups, "attribute", "subgroup"
-    )
+    members = scores.join(attributes, STAY, "left").select("model", "label", "score", *subgroups)
     groups = ["model", "attribute", "subgroup"]
-    judged = roc.evaluate(members, groups, range_edges(scores, "score"))
+    judged = roc.evaluate(members, MODEL, range_edges(scores, "score"), within=SUBGROUP_ATTRIBUTES)
     return judged.select(*groups, "n", "n_positive", "accuracy", "recall", "f1", "auc")
 
 
